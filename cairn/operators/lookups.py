@@ -57,3 +57,13 @@ def join_role(
     """
     side = dim.select(F.col(dim_key).alias("_dim_key"), *[F.col(c).alias(o) for c, o in attrs.items()])
     return facts.join(side, F.col(fact_key) == F.col("_dim_key"), "left").drop("_dim_key")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL (group keys may be NULL)."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

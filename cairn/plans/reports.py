@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.money import exact_sum, to_units
 from cairn.functions.timecols import hour_of_day, iso_weekday, month_start, wall_date
-from cairn.operators.lookups import bounded_broadcast, canonical_rows
+from cairn.operators.lookups import bounded_broadcast, canonical_rows, join_null_safe
 from cairn.operators.quantiles import median, nearest_rank
 from cairn.plans.silver import invalid_reason, is_valid
 
@@ -141,8 +141,7 @@ def duration_percentiles_monthly(valid: DataFrame) -> DataFrame:
     dur = nearest_rank(valid, ["pickup_month"], "trip_duration_minutes", {"duration_p50": 50, "duration_p90": 90})
     dist = nearest_rank(valid, ["pickup_month"], "trip_distance", {"distance_p50": 50, "distance_p90": 90})
     return (
-        n.join(dur, "pickup_month", "left")
-        .join(dist, "pickup_month", "left")
+        join_null_safe(join_null_safe(n, dur, ["pickup_month"]), dist, ["pickup_month"])
         .select("pickup_month", "n", "duration_p50", "duration_p90", "distance_p50", "distance_p90")
     )
 
@@ -249,7 +248,7 @@ def hourly_speed_profile(valid: DataFrame, lookup: DataFrame) -> DataFrame:
         ),
     )
     med = median(trips, ["borough", "hour"], "speed", "median_mph").drop("median_mph_n")
-    return totals.join(med, ["borough", "hour"], "left").select("borough", "hour", "trips", "mph", "median_mph")
+    return join_null_safe(totals, med, ["borough", "hour"]).select("borough", "hour", "trips", "mph", "median_mph")
 
 
 def tip_rate_by_pickup_zone(bronze: DataFrame) -> DataFrame:
@@ -265,7 +264,7 @@ def tip_rate_by_pickup_zone(bronze: DataFrame) -> DataFrame:
     )
     pct = card.select("PULocationID", (F.lit(100.0) * F.col("tip_amount") / fare).alias("pct"))
     med = median(pct, ["PULocationID"], "pct", "median_tip_pct").drop("median_tip_pct_n")
-    return totals.join(med, ["PULocationID"], "left").select(
+    return join_null_safe(totals, med, ["PULocationID"]).select(
         "PULocationID",
         "card_trips",
         "tip_total",
