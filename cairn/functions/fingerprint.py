@@ -30,38 +30,36 @@ SEPARATOR = "||"
 NULL_TEXT = "NULL"
 
 
+def _trim_fraction(text: Column) -> Column:
+    """Drop trailing zeros of a plain decimal, keeping one fractional digit."""
+    t = F.regexp_replace(text, "0+$", "")
+    return F.when(t.endswith("."), F.concat(t, F.lit("0"))).otherwise(t)
+
+
 def _plain_double_text(c: Column) -> Column:
     """Render a double without exponent notation.
 
-    Spark's cast gives Java's shortest representation, switching to exponent
-    notation below 1e-3 and from 1e7 on (``1.0E7``, ``1.234E-5``). Those cases
-    are rewritten by moving the decimal point of the mantissa's digits.
+    Spark's cast gives Java's shortest representation, which switches to exponent
+    notation below 1e-3 and from 1e7 on (``1.0E7``, ``1.234E-5``). Values in those
+    ranges are rendered through an exact decimal of the same digits instead (a
+    double converts to decimal through that same shortest text). Plain text is
+    exact for magnitudes from 1e-21 to 1e38; outside that range, which no
+    measured quantity reaches, the exponent form is kept.
     """
-    s = c.cast("string")
-    mantissa = F.substring_index(s, "E", 1)
-    exponent = F.substring_index(s, "E", -1).cast("int")
-    sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(mantissa, r"[-.]", "")
-    n_digits = F.length(digits)
-    int_len = exponent + F.lit(1)
-    big = F.concat(
-        sign,
-        F.when(n_digits <= int_len, F.rpad(digits, int_len, "0")).otherwise(
-            F.substring(digits, F.lit(1), int_len)
-        ),
-        F.lit("."),
-        F.when(n_digits <= int_len, F.lit("0")).otherwise(
-            F.substring(digits, int_len + F.lit(1), n_digits)
-        ),
+    text = c.cast("string")
+    magnitude = F.abs(c)
+    big = F.coalesce(
+        _trim_fraction(c.try_cast("decimal(38,10)").cast("string")),
+        F.concat(c.try_cast("decimal(38,0)").cast("string"), F.lit(".0")),
     )
-    small = F.concat(
-        sign,
-        F.lit("0."),
-        F.repeat(F.lit("0"), -exponent - F.lit(1)),
-        F.regexp_replace(digits, "0+$", ""),
+    small = _trim_fraction(c.try_cast("decimal(38,37)").cast("string"))
+    plain = (
+        F.when(magnitude >= F.lit(1e7), F.when(magnitude < F.lit(1e38), big).otherwise(text))
+        .when(magnitude >= F.lit(1e-21), small)
+        .otherwise(text)
     )
-    scientific = s.contains("E") & ~s.contains("Infinity")
-    return F.when(scientific & (exponent >= 0), big).when(scientific, small).otherwise(s)
+    # Only texts in exponent form (and not NaN or Infinity) need rewriting.
+    return F.when(text.contains("E") & ~text.contains("y"), plain).otherwise(text)
 
 
 def as_text(c: Column, dtype: T.DataType) -> Column:

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _MICROS = 1_000_000
 
 
 def epoch_micros(ts: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, ts.cast("timestamp_ntz"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", epoch, ts.cast("timestamp_ntz"))
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -57,13 +57,15 @@ def bronze_trips(raw: DataFrame, load_time: Column | None = None) -> DataFrame:
     """Bronze trip rows from raw rows carrying ``source_file`` and the 20 source columns.
 
     One row per distinct ``(source_file, 20 columns)``; NULL equals NULL and NaN
-    equals NaN. The distinct runs on the raw columns with a map-side partial step
-    that drops in-partition repeats before the shuffle; the whole row is the key,
-    so no value skew concentrates rows in one task. The fingerprint is computed
-    after the shuffle, spread over all reducers, and the shuffle carries no key.
+    equals NaN. Rows are hash-partitioned on the whole row, so equal rows meet
+    in one task and no hot file, zone or value concentrates work; the distinct
+    then needs no further exchange. Repeats are rare (well under 1%), so a
+    map-side combine would shrink nothing and is skipped: the scan tasks only
+    partition, and both the distinct and the fingerprint run on all reducers.
     """
     load_time = F.current_timestamp() if load_time is None else load_time
-    distinct = with_source_types(raw).distinct()
+    typed = with_source_types(raw)
+    distinct = typed.repartition(*[F.col(c) for c in typed.columns]).distinct()
     keyed = distinct.withColumn("raw_trip_id", raw_trip_id(distinct))
     return keyed.withColumn("load_timestamp", load_time.cast("timestamp")).select(*BRONZE_TRIP_COLUMNS)
 
