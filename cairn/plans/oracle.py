@@ -218,6 +218,7 @@ UNION ALL SELECT 'yellow_taxi_clean', 'payment_type', 'int', count(payment_type)
 """
 
 ORACLE_SQL: dict[str, str] = {
+    "bronze_trip_load": BRONZE_TRIPS_SQL,
     "bronze_lookup_snapshot": BRONZE_LOOKUP_SQL,
     "silver_zone_lookup": SILVER_LOOKUP_SQL,
     "silver_trip_clean": SILVER_TRIPS_SQL,
