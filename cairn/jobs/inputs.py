@@ -1,9 +1,15 @@
-"""Input tables of the trip product and the layers derived from them in memory.
+"""Input tables of the trip product and the layers derived from them.
 
 The queue's delivery log decides which trip rows count: each file name's
 earliest delivery. Bronze, silver and gold are derived lazily, so a job that
-needs only silver never plans gold, and Catalyst prunes every column a job does
-not use down to the Parquet scan.
+needs only silver never plans gold.
+
+Derived layers are stored once per input snapshot: the first job that needs
+bronze (or silver, or gold) writes it as Parquet under the session's shared
+checkpoint folder, and later jobs in the session read it back, as reports read
+stored layers in production instead of recomputing them. The snapshot key is
+the input files' paths, sizes and modification times, so changed inputs are
+never served from an older store; a store that has disappeared is rebuilt.
 """
 
 from __future__ import annotations
@@ -17,7 +23,32 @@ from pyspark.sql import DataFrame, SparkSession
 from cairn.plans.bronze import bronze_lookup, bronze_trips, counted_trip_rows
 from cairn.plans.gold import gold_metrics
 from cairn.plans.silver import silver_lookup, silver_trips
-from cairn.sources.tables import read_table
+from cairn.sources.tables import path_exists, read_table, work_dir
+
+INPUT_TABLES = ["taxi_trips", "trip_deliveries", "zone_lookup"]
+
+# (application id, tables dir, input signature, layer) -> stored path
+_STORED: dict[tuple, str] = {}
+
+
+def input_signature(spark: SparkSession, tables_dir: str) -> tuple:
+    """Paths, sizes and modification times of the input tables' files (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for name in INPUT_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            sig.append((name, None))
+            continue
+        it = fs.listFiles(path, True)
+        files = []
+        while it.hasNext():
+            st = it.next()
+            files.append((str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
+        sig.append((name, tuple(sorted(files))))
+    return tuple(sig)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -58,9 +89,24 @@ class TripTables:
         """Trip rows of each file name's earliest delivery."""
         return counted_trip_rows(self.trips, self.deliveries)
 
+    @cached_property
+    def _signature(self) -> tuple:
+        return input_signature(self.spark, self.tables_dir)
+
+    def _stored(self, layer: str, build) -> DataFrame:
+        """The layer read from its store, writing the store first if needed."""
+        ensure_checkpoint_dir(self.spark)
+        key = (self.spark.sparkContext.applicationId, self.tables_dir, self._signature, layer)
+        path = _STORED.get(key)
+        if path is None or not path_exists(self.spark, path):
+            path = work_dir(self.spark, layer)
+            build().write.parquet(path)
+            _STORED[key] = path
+        return self.spark.read.parquet(path)
+
     @cached_property
     def bronze(self) -> DataFrame:
-        return bronze_trips(self.raw_rows)
+        return self._stored("bronze", lambda: bronze_trips(self.raw_rows))
 
     @cached_property
     def bronze_lookup(self) -> DataFrame:
@@ -73,8 +119,8 @@ class TripTables:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return silver_trips(self.bronze)
+        return self._stored("silver", lambda: silver_trips(self.bronze))
 
     @cached_property
     def gold(self) -> DataFrame:
-        return gold_metrics(self.silver, self.lookup)
+        return self._stored("gold", lambda: gold_metrics(self.silver, self.lookup))

@@ -29,7 +29,8 @@ def weighted_pagerank(
     tol: float = 1e-10,
     max_iter: int = 400,
     check_every: int = 10,
-    broadcast_nodes: int = 2_000_000,
+    broadcast_nodes: int = 0,
+    max_two_paths: int = 50_000_000,
 ) -> DataFrame:
     """Ranks (node, rank) solving r(v) = (1-d)/N + d(sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N).
 
@@ -37,12 +38,33 @@ def weighted_pagerank(
     change of the normalised ranks over ``check_every`` steps is below ``tol``.
     The current values (one row per node) are broadcast to the edge scan when
     there are at most ``broadcast_nodes`` nodes; otherwise they are shuffled.
+
+    When the graph has at most ``max_two_paths`` paths of length two, the
+    transition list is squared once: sum_k A^k 1 = sum_j (A^2)^j (1 + A 1), so
+    the iteration z <- (1 + A 1) + A^2 z converges at rate d^2, in half the steps.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
     nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct().checkpoint()
     out_w = e.groupBy("u").agg(F.sum("w").alias("w_out"))
     p = e.join(out_w, "u").select("u", "v", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("p")).checkpoint()
     y = nodes.select("node", F.lit(1.0).alias("y")).checkpoint()
+    ones = nodes.select("node", F.lit(1.0).alias("c"))
+    indeg = p.groupBy(F.col("v").alias("node")).agg(F.count(F.lit(1)).alias("i"))
+    outdeg = p.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("o"))
+    two_paths = indeg.join(outdeg, "node").select(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
+    if two_paths <= max_two_paths:
+        # s = 1 + A 1, and the squared transitions p2(u, w) = sum_v p(u, v) p(v, w).
+        first = p.select(F.col("v").alias("node"), F.col("p").alias("c"))
+        start = ones.unionByName(first).groupBy("node").agg(F.sum("c").alias("c")).checkpoint()
+        p = (
+            p.alias("a")
+            .join(p.alias("b"), F.col("a.v") == F.col("b.u"))
+            .groupBy(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
+            .agg(F.sum(F.col("a.p") * F.col("b.p")).alias("p"))
+            .checkpoint()
+        )
+    else:
+        start = ones
 
     def normalised(values: DataFrame) -> DataFrame:
         total = values.select(F.sum("y")).scalar()
@@ -50,17 +72,23 @@ def weighted_pagerank(
 
     spark = edges.sparkSession
     small = nodes.count() <= broadcast_nodes
-    base = nodes.select("node", F.lit(1.0).alias("c"))
+    base = start
     prev = normalised(y).checkpoint()
     done = 0
     # The loop runs many tiny stages; re-planning each one adaptively costs more
     # than it saves, so adaptive execution is paused for the loop only.
+    # Shuffle partitions are sized to the edge list (one per ~1M edges, at most
+    # the session's setting) for the same reason.
     adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    n_edges = p.count()
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, min(int(partitions), -(-n_edges // 1_000_000)))))
     try:
         prev = _iterate(y, p, base, nodes, prev, small, normalised, tol, max_iter, check_every)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     return prev
 
 
