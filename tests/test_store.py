@@ -6,9 +6,11 @@ import os
 import shutil
 import tempfile
 
-from pyspark.sql import functions as F
-
 from cairn.jobs import core
+from cairn.plans.bronze import bronze_trips, counted_trip_rows
+from cairn.plans.gold import gold_metrics
+from cairn.plans.silver import silver_lookup, silver_trips
+from tests.compare import same_rows
 
 
 def test_changed_input_is_not_served_from_the_store(spark, sf001):
@@ -30,4 +32,9 @@ def test_changed_input_is_not_served_from_the_store(spark, sf001):
     assert second.count() < first
     assert second.join(keep, "source_file", "left_semi").count() == 0
     assert core.silver_trip_clean(spark, folder).count() == second.count()
-    assert core.gold_zone_pair_metrics(spark, folder).agg(F.sum("trip_count")).first()[0] <= second.count()
+    trips2 = spark.read.parquet(os.path.join(folder, "taxi_trips.parquet"))
+    deliveries = spark.read.parquet(os.path.join(folder, "trip_deliveries.parquet"))
+    lookup = silver_lookup(spark.read.parquet(os.path.join(folder, "zone_lookup.parquet")))
+    fresh = gold_metrics(silver_trips(bronze_trips(counted_trip_rows(trips2, deliveries))), lookup)
+    stored = core.gold_zone_pair_metrics(spark, folder)
+    same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in fresh.collect()], stored.columns)
