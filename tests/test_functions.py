@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import math
+
+import numpy as np
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -134,3 +136,20 @@ def test_month_and_weekday(spark):
     r = df.select(month_start(F.col("t")).alias("m"), iso_weekday(F.col("t")).alias("w")).first()
     assert r.m == dt.datetime(2024, 2, 1)
     assert r.w == 4
+
+
+def test_exact_ranks_on_a_hot_group_beyond_the_sketch_size(spark):
+    """A group larger than the sketch accuracy still gets exact medians and percentiles."""
+    from cairn.operators.quantiles import median, nearest_rank
+
+    rng = np.random.default_rng(5)
+    hot = rng.gamma(2.0, 3.0, size=60001)
+    cold = rng.normal(10, 2, size=7)
+    rows = [("hot", float(x)) for x in hot] + [("cold", float(x)) for x in cold] + [("hot", None), ("hot", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(8)
+    med = {r.g: r.m for r in median(df, ["g"], "x", "m").collect()}
+    assert med["hot"] == float(np.median(hot))
+    assert math.isclose(med["cold"], float(np.median(cold)))
+    pct = {r.g: (r.p10, r.p99) for r in nearest_rank(df, ["g"], "x", {"p10": 10, "p99": 99}).collect()}
+    s = np.sort(hot)
+    assert pct["hot"] == (s[math.ceil(0.10 * len(s)) - 1], s[math.ceil(0.99 * len(s)) - 1])
