@@ -15,7 +15,6 @@ from cairn.operators.sampling import bernoulli_sample
 from cairn.plans import models
 from cairn.plans.silver import valid_trips
 from cairn.plans.schema import TRIP_SOURCE_COLUMNS
-from tests.compare import duck
 
 
 @pytest.fixture(scope="module")
