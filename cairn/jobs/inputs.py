@@ -54,11 +54,12 @@ def input_signature(spark: SparkSession, tables_dir: str) -> tuple:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint dir; a new local one only when the session names none."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="cairn-checkpoints-")
-        sc.setCheckpointDir(current)
-    return current
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cairn-checkpoints-"))
+    return sc.getCheckpointDir()
 
 
 @dataclass

@@ -153,3 +153,19 @@ def test_exact_ranks_on_a_hot_group_beyond_the_sketch_size(spark):
     pct = {r.g: (r.p10, r.p99) for r in nearest_rank(df, ["g"], "x", {"p10": 10, "p99": 99}).collect()}
     s = np.sort(hot)
     assert pct["hot"] == (s[math.ceil(0.10 * len(s)) - 1], s[math.ceil(0.99 * len(s)) - 1])
+
+
+def test_time_columns_ignore_the_session_time_zone(spark):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2023, 3, 12, 1, 50), dt.datetime(2023, 3, 12, 3, 10))], "p timestamp_ntz, d timestamp_ntz"
+        )
+        r = df.select(
+            duration_minutes(F.col("p"), F.col("d")).alias("m"), month_start(F.col("p")).alias("mo")
+        ).first()
+        assert r.m == 80.0
+        assert r.mo == dt.datetime(2023, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
