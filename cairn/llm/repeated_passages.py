@@ -22,40 +22,40 @@ from cairn.sources.tables import read_table
 
 WINDOW = 35
 PERIOD = 21
+NULL_ID = -(2**63)
 # Every difference modulo 21 is one between two of these.
-COVER = np.array([0, 1, 4, 14, 16])
-# ``hash`` was seen at ``place``; if it is seen at another place too, ``doc_id`` is to hear of first..last.
-SIGHTING = "hash long, place long, doc_id long, first int, last int"
-_NOWHERE = np.iinfo(np.int64).min
-# Both ends of the span that stands for a whole text; it touches no other span.
-WHOLE = -3
+COVER = np.isin(np.arange(PERIOD), [0, 1, 4, 14, 16])
+# A window start that stands for the whole text.
+WHOLE = 2**31 - 1
+# ``hash`` was seen at ``place``, whose upper half is a position and whose lower half tells texts
+# apart. If it is seen at another place too, ``doc_id`` is to hear of the position. A ``first``
+# of 0 or more needs no match: positions from there to that in ``place`` are known to repeat.
+SIGHTING = "first int, hash long, place long, doc_id long"
+REPLY, NO_REPLY = -1, -2
 
 
-def _sightings(hashes: np.ndarray, places: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+def _sightings(hashes: np.ndarray, texts: np.ndarray, ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
     """Rows for the hashes of a batch, of which each hash keeps two at most to be matched.
 
-    A hash with two places in the batch is known to repeat. Two of its rows, without a document,
-    still tell other batches. Its documents get rows that need no match, merged where they overlap.
+    A hash with two places in the batch is known to repeat. Two of its rows, which ask for no
+    reply, still tell other batches; its documents get runs of known positions.
     """
-    order = np.lexsort((places, hashes))
-    hashes, places, ids, first, last = (x[order] for x in (hashes, places, ids, first, last))
-    new = np.ones(len(hashes) + 1, bool)
-    new[1:-1] = hashes[1:] != hashes[:-1]
-    begin, end = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
-    twice = places[begin] != places[end]
-    known = np.repeat(twice, end - begin + 1)
-    tell = np.concatenate([begin[twice], end[twice]])
-    k_ids, k_first, k_last = merge_spans(ids[known], first[known], last[known])
-    alone, blank = ~known, np.zeros(len(tell), np.int64)
-    doc_ids = np.concatenate([ids[alone], blank, k_ids])
+    places = (at.astype(np.int64) << 32) | (mix(texts + at.astype(np.uint64)) & np.uint64(0xFFFFFFFF)).view(np.int64)
+    order = np.argsort(hashes)
+    hashes, places, ids = hashes[order], places[order], ids[order]
+    begin = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
+    low, high = (f.reduceat(places, begin) if len(begin) else places for f in (np.minimum, np.maximum))
+    twice = low != high
+    known = np.repeat(twice, np.diff(np.append(begin, len(hashes))))
+    k_ids, k_first, k_last = merge_spans(ids[known], places[known] >> 32, places[known] >> 32)
+    alone, tell = ~known, hashes[begin[twice]]
     columns = [
-        np.concatenate([hashes[alone], hashes[tell], mix(k_ids.astype(np.uint64) + k_first.astype(np.uint64))]).view(np.int64),
-        np.concatenate([places[alone].view(np.int64), places[tell].view(np.int64), np.full(len(k_ids), _NOWHERE)]),
-        doc_ids,
-        np.concatenate([first[alone], blank, k_first]).astype(np.int32),
-        np.concatenate([last[alone], blank - 1, k_last]).astype(np.int32),
+        np.concatenate([np.full(alone.sum(), REPLY), np.full(2 * len(tell), NO_REPLY), k_first]).astype(np.int32),
+        np.concatenate([hashes[alone], tell, tell, mix((k_ids + k_first).view(np.uint64))]).view(np.int64),
+        np.concatenate([places[alone], low[twice], high[twice], k_last << 32]),
+        np.concatenate([ids[alone], np.zeros(2 * len(tell), np.int64), k_ids]),
     ]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "place", "doc_id", "first", "last"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "hash", "place", "doc_id"])
 
 
 def merge_spans(ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,51 +83,49 @@ def _contents(chunk: Words) -> np.ndarray:
     return mix(out + n.astype(np.uint64))
 
 
-def _find(batches: Iterator[pa.RecordBatch], spans: bool) -> Iterator[pa.RecordBatch]:
-    """Sightings of whole texts and anchors, or (``spans``) of windows whose starts lie in column ``spans``."""
-    width = WINDOW if spans else WINDOW - PERIOD + 1
+def _find(batches: Iterator[pa.RecordBatch], extend: bool) -> Iterator[pa.RecordBatch]:
+    """Sightings of whole texts and anchors, or (``extend``) of the windows that start in the column ``spans``."""
+    width = WINDOW if extend else WINDOW - PERIOD + 1
     for batch in batches:
-        ids = batch["doc_id"].fill_null(_NOWHERE + 1).to_numpy(zero_copy_only=False)
+        ids = batch["doc_id"].fill_null(NULL_ID).to_numpy(zero_copy_only=False)
+        spans = batch["spans"].to_pylist() if extend else None
         found, seen = [], set()
         for chunk in words(batch["text"]):
-            content, n = _contents(chunk), np.diff(chunk.first)
-            owner = chunk.owner()
-            long = n >= WINDOW
+            content, n, own = _contents(chunk), np.diff(chunk.first), ids[chunk.rows.start : chunk.rows.stop]
             # Copies of a text in this batch have nothing more to tell than the first of them.
             news = np.zeros(len(n), bool)
-            for row in np.flatnonzero(long):
-                if content[row] not in seen:
+            for row in np.flatnonzero(n >= WINDOW):
+                told = extend and all(s["last"] == WHOLE for s in spans[chunk.rows.start + row])
+                if not told and content[row] not in seen:
                     seen.add(content[row])
                     news[row] = True
-            own = ids[chunk.rows.start : chunk.rows.stop]
-            if spans:
-                at = [np.zeros(0, np.int64)]
-                for row in np.flatnonzero(news):
-                    for span in batch["spans"][chunk.rows.start + int(row)].as_py():
-                        if span["first"] != WHOLE:
-                            at.append(chunk.first[row] + np.arange(span["first"], min(span["last"] + 1, n[row] - WINDOW + 1)))
-                at = np.unique(np.concatenate(at))
+            rows = np.flatnonzero(news)
+            if extend:
+                runs = [np.arange(s["first"], min(s["last"] + 1, n[row] - WINDOW + 1)) + chunk.first[row] for row in rows for s in spans[chunk.rows.start + row]]
+                at = np.unique(np.concatenate([np.zeros(0, np.int64), *runs]))
+                doc = np.searchsorted(chunk.first, at, side="right") - 1
             else:
-                rows = np.flatnonzero(long)
-                whole = mix(content[rows])
-                found.append((whole, mix(own[rows].view(np.uint64)), own[rows], np.full(len(rows), WHOLE), np.full(len(rows), WHOLE)))
-                at = np.arange(max(0, len(owner) - width + 1))
-                place = at - chunk.first[owner[at]]
-                at = at[news[owner[at]] & (owner[at] == owner[at + width - 1]) & np.isin(place % PERIOD, COVER)]
-            doc, place = owner[at], at - chunk.first[owner[at]]
-            hashes = window_hashes(chunk.hashes, width, at)
-            first, last = (place, place) if spans else (np.maximum(place - PERIOD + 1, 0), place)
-            found.append((hashes, mix(content[doc] + place.astype(np.uint64)), own[doc], first, last))
+                copied = np.flatnonzero(n >= WINDOW)
+                found.append((mix(content[copied]), own[copied].view(np.uint64), own[copied], np.full(len(copied), WHOLE)))
+                runs = [np.flatnonzero(COVER[np.arange(n[row] - width + 1) % PERIOD]) + chunk.first[row] for row in rows]
+                at = np.concatenate([np.zeros(0, np.int64), *runs])
+                doc = np.repeat(rows, [len(run) for run in runs])
+            found.append((window_hashes(chunk.hashes, width, at), content[doc], own[doc], at - chunk.first[doc]))
         if found:
             yield _sightings(*(np.concatenate(x) for x in zip(*found, strict=True)))
 
 
-def _repeated(sightings: DataFrame) -> DataFrame:
-    """Per document, the spans whose hash was seen at two places: doc_id, spans."""
+def _repeated(sightings: DataFrame, reach: int) -> DataFrame:
+    """Per document, the runs of window starts whose hash was seen at two places: doc_id, spans.
+
+    A position stands for the window starts up to ``reach`` words before it.
+    """
     same = Window.partitionBy("hash")
-    known = F.col("place") == F.lit(_NOWHERE)
-    met = sightings.withColumn("twice", F.min("place").over(same) != F.max("place").over(same))
-    return met.where((known | F.col("twice")) & (F.col("last") >= F.col("first"))).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    twice = F.min("place").over(same) != F.max("place").over(same)
+    last = F.shiftright("place", 32).cast("int")
+    first = F.greatest(F.when(F.col("first") >= 0, F.col("first")).otherwise(last) - reach, F.lit(0))
+    met = sightings.withColumn("twice", twice).where((F.col("first") >= 0) | ((F.col("first") == REPLY) & F.col("twice")))
+    return met.groupBy("doc_id").agg(F.collect_list(F.struct(first.alias("first"), last.alias("last"))).alias("spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,7 +136,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = all_words = (text.as_py() or "").encode().split()
             if spans := spans.as_py():
                 gone = np.zeros(len(all_words) + 1, np.int64)
-                if any(s["first"] == WHOLE for s in spans):
+                if any(s["last"] == WHOLE for s in spans):
                     gone[0] = 1
                 else:
                     np.add.at(gone, [s["first"] for s in spans], 1)
@@ -163,12 +161,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Ids must be unique; rows with a null id are handled as one document. No rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    anchors = _repeated(texts.mapInArrow(lambda b: _find(b, False), SIGHTING))
+    anchors = _repeated(texts.mapInArrow(lambda b: _find(b, False), SIGHTING), PERIOD - 1)
     # All joins below need texts dealt by doc_id, so Spark ships them once.
     near = texts.join(anchors, "doc_id").where("text is not null")
     wanted = near.mapInArrow(lambda b: _find(b, True), SIGHTING)
-    whole = anchors.select("doc_id", F.filter("spans", lambda s: s["first"] == WHOLE).alias("spans")).where(F.size("spans") > 0)
-    gone = _repeated(wanted).unionByName(whole).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    whole = anchors.select("doc_id", F.filter("spans", lambda s: s["last"] == WHOLE).alias("spans")).where(F.size("spans") > 0)
+    gone = _repeated(wanted, 0).unionByName(whole).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return texts.join(gone, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 
