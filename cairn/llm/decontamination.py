@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.sources.tables import read_table
+from cairn.sources.tables import materialize, read_table
 
 SHINGLE = 5
 SIMILARITY = 0.75
@@ -20,6 +20,7 @@ RADIUS = 7
 # A window has 2^k - 1 words, so that the top bit of a k-bit count is the majority.
 LEVELS = (1, 2, 3, 4, 5)
 BROADCAST_ITEMS = 5000
+STRETCH = 64
 WHITE = " \t\n\x0b\f\r"
 
 
@@ -61,6 +62,17 @@ def fingerprints(rows: DataFrame, top: int) -> DataFrame:
     return rows.select(*keep, *done)
 
 
+def window_starts(words: DataFrame, width: int) -> DataFrame:
+    """A row for each word of each text: doc_id, hashes, base, pos, where the word's window starts in ``hashes``.
+
+    A row carries the hashes of its stretch of the text only, so long texts cost no more per word.
+    """
+    hashed = words.where(F.size("words") > 0).select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("all"))
+    bases = F.sequence(F.lit(0), F.size("all") - 1, F.lit(STRETCH))
+    stretches = hashed.select("doc_id", F.explode(F.transform(bases, lambda i: F.struct(i.alias("base"), F.slice("all", i + 1, STRETCH + width - 1).alias("hashes"), F.least(F.size("all") - i, F.lit(STRETCH)).alias("n")))).alias("part"))
+    return stretches.select("doc_id", "part.hashes", "part.base", F.explode(F.sequence(F.lit(0), F.col("part.n") - 1)).alias("pos"))
+
+
 def _starts(level: int, top: int) -> list[int]:
     """Where counts of 2^level - 1 hashes begin inside one of 2^top - 1."""
     if level == top:
@@ -75,7 +87,7 @@ def _blocks(level: int, fingerprint: Column) -> list[Column]:
 
 
 def benchmark_index(items: DataFrame, top: int) -> DataFrame:
-    """Index rows of the first and the last window of each item: key, mark, item_id, item_words, offset."""
+    """Index rows of the first and the last window of each item: key, mark, item_id, offset."""
     words = items.select("item_id", word_list(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
     level = F.least(F.floor(F.log2(F.size("item_words") + 1.0)), F.lit(top)).cast("int")
     width = F.pow(F.lit(2), "level").cast("int") - 1
@@ -87,7 +99,7 @@ def benchmark_index(items: DataFrame, top: int) -> DataFrame:
     for k in range(1, top + 1):
         near = [block.bitwiseXOR(F.lit(flip)) for block in _blocks(k, F.col(f"f{k}")) for flip in (0, *(1 << bit for bit in range(16)))]
         keys, mark = F.when(F.col("level") == k, F.array(*near)).otherwise(keys), F.when(F.col("level") == k, F.col(f"f{k}")).otherwise(mark)
-    return marked.select(F.explode(keys).alias("key"), mark.alias("mark"), "item_id", "item_words", F.col("pos").alias("offset"))
+    return marked.select(F.explode(keys).alias("key"), mark.alias("mark"), "item_id", F.col("pos").alias("offset"))
 
 
 def shingles(words: Column) -> Column:
@@ -112,18 +124,24 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     longest = benchmark.agg(F.max(F.size(word_list(F.col("text"))))).first()[0] or 0
     top = max([k for k in LEVELS if 2**k - 1 <= longest], default=1)
-    index = benchmark_index(benchmark, top)
+    index = materialize(benchmark_index(benchmark, top), docs.sparkSession, "index")
     levels = [r[0] for r in index.select(F.shiftright("key", 18).cast("int")).distinct().collect()]
+    if not levels:
+        levels = [top]
     if benchmark.count() <= BROADCAST_ITEMS:
         index = F.broadcast(index)
     words = docs.select("doc_id", word_list(F.col("text")).alias("words"))
-    windows = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).select("doc_id", "words", "hashes", F.posexplode("hashes").alias("pos", "word"))
-    marked = fingerprints(windows.drop("word"), top)
-    probes = F.array(*[F.struct(b.alias("key"), F.col(f"f{k}").alias("found")) for k in sorted(levels) for b in _blocks(k, F.col(f"f{k}"))])
-    probed = marked.select("doc_id", "words", "pos", F.explode(probes).alias("probe")).select("doc_id", "words", "pos", F.col("probe.key").alias("key"), F.col("probe.found").alias("found"))
-    near = probed.join(index, "key").where(F.bit_count(F.col("found").bitwiseXOR(F.col("mark"))) <= RADIUS)
-    start = F.greatest(F.col("pos") - F.col("offset"), F.lit(0))
-    passages = near.select("doc_id", "item_id", start.alias("start_word"), "item_words", F.slice("words", start + 1, F.size("item_words")).alias("passage"))
+    # Only ids and positions go on from here; the words of what is found are fetched again.
+    marked = fingerprints(window_starts(words, 2**top - 1), top).select("doc_id", (F.col("base") + F.col("pos")).alias("pos"), *[f"f{k}" for k in levels])
+    blocks = {f"b{k}_{b}": block for k in levels for b, block in enumerate(_blocks(k, F.col(f"f{k}")))}
+    # Unpivot deals the blocks out as rows, and also keeps Spark from deriving filters from the adders.
+    probed = marked.select("*", *[block.alias(name) for name, block in blocks.items()]).unpivot(["doc_id", "pos", *[f"f{k}" for k in levels]], list(blocks), "block", "key")
+    found = F.coalesce(*[F.when(F.shiftright("key", 18) == k, F.col(f"f{k}")) for k in levels])
+    near = probed.drop("block").join(index, "key").where(F.bit_count(found.bitwiseXOR(F.col("mark"))) <= RADIUS)
+    spots = near.select("doc_id", "item_id", F.greatest(F.col("pos") - F.col("offset"), F.lit(0)).alias("start_word")).distinct()
+    spots = materialize(spots, docs.sparkSession, "candidates")
+    items = benchmark.select("item_id", word_list(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
+    passages = spots.join(items, "item_id").join(words, "doc_id").withColumn("passage", F.slice("words", F.col("start_word") + 1, F.size("item_words")))
     sides = passages.select("doc_id", "item_id", "start_word", shingles(F.col("item_words")).alias("a"), shingles(F.col("passage")).alias("b"))
     similar = sides.withColumn("similarity", weight(F.array_intersect("a", "b")) / weight(F.array_union("a", "b"))).where(F.col("similarity") >= SIMILARITY)
     best = similar.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start_word"))).alias("best"))

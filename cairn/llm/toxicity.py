@@ -21,7 +21,7 @@ from cairn.sources.tables import read_table
 TERM_BITS = 18
 FACTORS = 4
 STEM_BYTES = 6
-TRAIN_ROWS = 12_000
+TRAIN_ROWS = 24_000
 THRESHOLD = 0.3
 
 
@@ -67,7 +67,7 @@ class FactorizationMachine:
         edges = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         return 1 / (1 + np.exp(-np.clip(self._sums(np.concatenate(texts), edges)[1], -30, 30)))
 
-    def fit(self, texts: list[np.ndarray], labels: np.ndarray, passes: int = 30, batch: int = 256, rate: float = 0.1, shrink: float = 2e-4) -> FactorizationMachine:
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, passes: int = 10, batch: int = 256, rate: float = 0.1, shrink: float = 3e-3) -> FactorizationMachine:
         """AdaGrad steps over small batches; ``shrink`` pulls terms that don't help back to zero."""
         rng = np.random.default_rng(1)
         past = np.full_like(self.table, 1e-2)
