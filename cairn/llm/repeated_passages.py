@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.wordhash import Words, mix, window_hashes, words
-from cairn.sources.tables import read_table
+from cairn.sources.tables import materialize, read_table
 
 WINDOW = 35
 PERIOD = 21
@@ -161,7 +161,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Ids must be unique; rows with a null id are handled as one document. No rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    anchors = _repeated(texts.mapInArrow(lambda b: _find(b, False), SIGHTING), PERIOD - 1)
+    anchors = materialize(_repeated(texts.mapInArrow(lambda b: _find(b, False), SIGHTING), PERIOD - 1), docs.sparkSession, "anchors")
     # All joins below need texts dealt by doc_id, so Spark ships them once.
     near = texts.join(anchors, "doc_id").where("text is not null")
     wanted = near.mapInArrow(lambda b: _find(b, True), SIGHTING)
