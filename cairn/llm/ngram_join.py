@@ -6,8 +6,8 @@ that share shingles form a tile, cut into bands of similar size and into blocks.
 tile, bitmap signatures bound the overlap of two sets from above by counting bits; only pairs
 that stay possible are compared exactly, as sorted arrays.
 
-Groups are found in two rounds, so that a large group of near copies is not compared pair by
-pair. First each set meets only the first of its tile. Then only sets of different groups meet.
+A large group of near copies is not compared pair by pair. For some rounds each set meets only
+the hub of its tile, and linked sets form groups. Then only sets of different groups meet.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ PERCENT = 75
 COUNTER_BITS = 20
 COUNTER_PARTS = 16
 BLOCK = 2000
+SLOT_BITS = 23
+HUB_ROUNDS = 3
 _SETS = "doc_id long, n_shingles long, set_id long, bits binary"
 
 
@@ -146,8 +148,11 @@ def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b", "a_doc", "b_doc"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _arrays(wanted, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted shingles of the texts whose slot is set in a bitmap."""
     for batch in batches:
+        slot = batch["slot"].to_numpy()
+        batch = batch.filter(pa.array((wanted.value[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1) == 1))
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array([own.tobytes() for _, own in _shingle_sets(batch)], pa.binary())], ["doc_id", "shingles"])
 
 
@@ -165,8 +170,16 @@ def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Of the pairs (a, b, a_doc, b_doc), those whose shingle sets are similar enough; stored."""
     spark = texts.sparkSession
     pairs = materialize(pairs, spark, "pairs")
-    wanted = pairs.select(F.col("a_doc").alias("doc_id")).union(pairs.select("b_doc")).distinct()
-    sets = materialize(texts.join(wanted, "doc_id", "left_semi").mapInArrow(_arrays, "doc_id long, shingles binary"), spark, "shingles")
+    # A bitmap of fixed size lets through all texts that are wanted, and some that aren't; none is shuffled.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << SLOT_BITS))
+    ids = pairs.select(F.col("a_doc").alias("doc_id")).union(pairs.select("b_doc")).select(slot.alias("slot"))
+    parts = ids.groupBy(F.shiftright("slot", 6)).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))"))).collect()
+    bitmap = np.zeros(1 << SLOT_BITS - 6, np.uint64)
+    if parts:
+        at, bits = np.array(parts, np.int64).T
+        bitmap[at] = bits.astype(np.uint64)
+    wanted = spark.sparkContext.broadcast(bitmap)
+    sets = materialize(texts.select("doc_id", "text", slot.alias("slot")).mapInArrow(partial(_arrays, wanted), "doc_id long, shingles binary"), spark, "shingles")
     a, b = (sets.select(F.col("doc_id").alias(f"{x}_doc"), F.col("shingles").alias(f"{x}_set")) for x in "ab")
     return materialize(pairs.join(a, "a_doc").join(b, "b_doc").select("a", "b", "a_set", "b_set").mapInArrow(_similar, "a long, b long"), spark, "similar")
 
@@ -209,6 +222,19 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield survivors(pa.Table.from_batches(held))
 
 
+def _pairs_with_hubs(tiles: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Possible pairs of each set and the hub of its tile: the most central set outside the largest group there."""
+    inside = tiles.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    sizes = inside.groupBy("tile", "component").agg(F.count("*").alias("size"), F.max(F.struct("central", "set_id")).alias("best"))
+    tops = sizes.groupBy("tile").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("groups")).where("groups > 1")
+    rest = sizes.join(tops, "tile").where((F.col("component") != F.col("top.component")) | (F.col("top.size") == 1))
+    hubs = rest.groupBy("tile").agg(F.max(F.struct("best.central", "best.set_id", "component")).alias("hub"))
+    stars = inside.join(hubs, "tile").where(F.col("component") != F.col("hub.component"))
+    pairs = stars.select(F.greatest("set_id", "hub.set_id").alias("a"), F.least("set_id", "hub.set_id").alias("b")).distinct()
+    a, b = (sets.select(F.col("set_id").alias(x), F.col("doc").alias(f"{x}_doc"), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits")) for x in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(_bounded, "a long, b long, a_doc long, b_doc long")
+
+
 def _across_groups(tiles: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Possible pairs of sets that share a tile and are in different groups.
 
@@ -257,12 +283,14 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     same = members.groupBy("key").agg(F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("total")).select("key", F.xxhash64("total").alias("tile"))
     tiles = materialize(members.join(same, "key").select("tile", "set_id").distinct(), spark, "tiles")
 
-    lead = tiles.groupBy("tile").agg(F.min("set_id").alias("b"))
-    stars = tiles.join(lead, "tile").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct()
-    a, b = (sets.select(F.col("set_id").alias(x), F.col("doc").alias(f"{x}_doc"), F.col("n").alias(f"{x}_n"), F.col("bits").alias(f"{x}_bits")) for x in "ab")
-    near = stars.join(a, "a").join(b, "b").mapInArrow(_bounded, "a long, b long, a_doc long, b_doc long")
-    links = _exact_links(near, texts)
-    more = _exact_links(_across_groups(tiles, sets, connected_components(links)), texts)
+    # The text that near copies were made from shares more of its shingles than any copy does.
+    central = members.groupBy("set_id").count().join(sets, "set_id").select("set_id", (F.col("count") / F.col("n")).alias("central"))
+    links = spark.createDataFrame([], "a long, b long")
+    groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    for _ in range(HUB_ROUNDS):
+        links = links.unionByName(_exact_links(_pairs_with_hubs(tiles.join(central, "set_id"), sets, groups), texts))
+        groups = connected_components(links)
+    more = _exact_links(_across_groups(tiles, sets, groups), texts)
     groups = connected_components(links.unionByName(more))
 
     placed = described.join(groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
