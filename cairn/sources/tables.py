@@ -65,4 +65,5 @@ def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
     """
     path = work_dir(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # With the schema at hand, Spark needs no job to read it from the files.
+    return spark.read.schema(df.schema).parquet(path)
