@@ -174,10 +174,11 @@ def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << SLOT_BITS))
     ids = pairs.select(F.col("a_doc").alias("doc_id")).union(pairs.select("b_doc")).select(slot.alias("slot"))
     parts = ids.groupBy(F.shiftright("slot", 6)).agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))"))).collect()
+    if not parts:
+        return pairs.select("a", "b")
     bitmap = np.zeros(1 << SLOT_BITS - 6, np.uint64)
-    if parts:
-        at, bits = np.array(parts, np.int64).T
-        bitmap[at] = bits.astype(np.uint64)
+    at, bits = np.array(parts, np.int64).T
+    bitmap[at] = bits.astype(np.uint64)
     wanted = spark.sparkContext.broadcast(bitmap)
     sets = materialize(texts.select("doc_id", "text", slot.alias("slot")).mapInArrow(partial(_arrays, wanted), "doc_id long, shingles binary"), spark, "shingles")
     a, b = (sets.select(F.col("doc_id").alias(f"{x}_doc"), F.col("shingles").alias(f"{x}_set")) for x in "ab")
@@ -259,6 +260,13 @@ def _across_groups(tiles: DataFrame, sets: DataFrame, groups: DataFrame) -> Data
     return pairs.dropDuplicates(["a", "b"])
 
 
+def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Groups joined by more links. What is linked already enters as stars, which take few steps to flatten."""
+    if links.isEmpty():
+        return groups
+    return connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def similar_groups(docs: DataFrame) -> DataFrame:
     """Groups of documents linked by similar text: doc_id, n_shingles, component_id.
 
@@ -285,13 +293,15 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     # The text that near copies were made from shares more of its shingles than any copy does.
     central = members.groupBy("set_id").count().join(sets, "set_id").select("set_id", (F.col("count") / F.col("n")).alias("central"))
-    links = spark.createDataFrame([], "a long, b long")
-    groups = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    tiles_by_centre = materialize(tiles.join(central, "set_id"), spark, "central")
+    groups = spark.createDataFrame([], "node long, component long")
     for _ in range(HUB_ROUNDS):
-        links = links.unionByName(_exact_links(_pairs_with_hubs(tiles.join(central, "set_id"), sets, groups), texts))
-        groups = connected_components(links)
-    more = _exact_links(_across_groups(tiles, sets, groups), texts)
-    groups = connected_components(links.unionByName(more))
+        links = _exact_links(_pairs_with_hubs(tiles_by_centre, sets, groups), texts)
+        if links.isEmpty():
+            # The groups stay as they are, and so would the hubs of another round.
+            break
+        groups = _merge(groups, links)
+    groups = _merge(groups, _exact_links(_across_groups(tiles, sets, groups), texts))
 
     placed = described.join(groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
