@@ -35,7 +35,8 @@ def weighted_pagerank(
     """Ranks (node, rank) solving r(v) = (1-d)/N + d(sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N).
 
     Nodes are every ``src`` and ``dst``; ranks sum to 1. Iterates until the L1
-    change of the normalised ranks over ``check_every`` steps is below ``tol``.
+    change of the normalised ranks over ``check_every`` steps is below ``tol``,
+    and raises when ``max_iter`` steps don't get there. No edges give no ranks.
     The current values (one row per node) are broadcast to the edge scan when
     there are at most ``broadcast_nodes`` nodes; otherwise they are shuffled.
 
@@ -108,6 +109,6 @@ def _iterate(y, p, base, nodes, prev, small, normalised, tol, max_iter, check_ev
             F.sum(F.abs(F.col("rank") - F.col("prev")))
         ).first()[0]
         prev = ranks
-        if change is not None and change < tol:
-            break
-    return prev
+        if change is None or change < tol:
+            return prev
+    raise RuntimeError(f"ranks still change by {change} after {done} steps; allow more than max_iter={max_iter}")

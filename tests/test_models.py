@@ -121,6 +121,19 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1) < 1e-12
 
 
+def test_pagerank_raises_when_it_has_not_settled(spark):
+    edges = spark.createDataFrame([(1, 2, 3), (2, 1, 1), (2, 3, 2), (3, 1, 2)], "src int, dst int, weight long")
+    with pytest.raises(RuntimeError, match="still change"):
+        weighted_pagerank(edges, max_iter=2, check_every=2)
+
+
+def test_forecast_month_follows_the_latest_file(spark, sf001):
+    names = [r.source_file for r in TripTables(spark, sf001).bronze.select("source_file").distinct().collect()]
+    year, month = map(int, max(n.split("_")[2][:7] for n in names).split("-"))
+    got = {r.forecast_month for r in jobs.demand_forecast_next_month(spark, sf001).select("forecast_month").distinct().collect()}
+    assert {(m.year, m.month) for m in got} == {(year + month // 12, month % 12 + 1)}
+
+
 def test_ols_matches_numpy(spark, sf001, tables):
     out = {r.pickup_month: r for r in jobs.fare_estimate_model(spark, sf001).collect()}
     v = valid_trips(tables.silver)
@@ -171,8 +184,10 @@ def test_clusters_assign_nearest_centre(spark, sf001):
     assert {r.cluster for r in rows} <= set(range(4))
     again = {r.pulocationid: r.cluster for r in jobs.zone_demand_clusters(spark, sf001).collect()}
     assert again == {r.pulocationid: r.cluster for r in rows}
-    # Each zone's distance to its own centre is the smallest among the centres.
     valid = valid_trips(TripTables(spark, sf001).silver)
+    zones = valid.where("pulocationid is not null").select("pulocationid").distinct().collect()
+    assert {r.pulocationid for r in rows} == {r.pulocationid for r in zones}
+    # Each zone's distance to its own centre is the smallest among the centres.
     prof = {r.pulocationid: np.array([r[f"share_h{h:02d}"] for h in range(24)]) for r in models.hourly_profiles(valid).collect()}
     members = {}
     for r in rows:
