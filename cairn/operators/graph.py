@@ -4,11 +4,11 @@ With teleport probability 1 - d and the rank of nodes without out-edges spread
 evenly, the ranks solve r = a * 1 + d * M^T r, where M holds the transition
 weights w(u, v) / W(u) and a = (1 - d + d * (rank of such nodes)) / N is one
 number. Hence r is proportional to y = (I - d M^T)^-1 1, which the iteration
-y <- 1 + d M^T y reaches at rate d, and r = y / sum(y). Each step is one join of
-the current values to the edges and one aggregation per target, and refers to
-the previous step once, so many steps can share one plan. Lineage is cut with a
-checkpoint to the shared checkpoint folder every ``check_every`` steps, where
-the change since the last checkpoint is also measured.
+y <- 1 + d M^T y reaches, and r = y / sum(y). Starting at 1 / (1 - d), the mean of
+y in a graph where every node has out-edges, leaves only the differences between
+nodes to settle. Each step is one join of the current values to the edges and one
+aggregation per target. Lineage is cut with a checkpoint to the shared checkpoint
+folder every ``check_every`` steps, where the change is also measured.
 
 The edge list is an aggregate (one row per node pair), so its size follows the
 number of distinct pairs, not the rows behind them.
@@ -28,87 +28,35 @@ def weighted_pagerank(
     damping: float = 0.85,
     tol: float = 1e-10,
     max_iter: int = 400,
-    check_every: int = 10,
-    broadcast_nodes: int = 0,
-    max_two_paths: int = 50_000_000,
+    check_every: int = 5,
 ) -> DataFrame:
     """Ranks (node, rank) solving r(v) = (1-d)/N + d(sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/N).
 
     Nodes are every ``src`` and ``dst``; ranks sum to 1. Iterates until the L1
     change of the normalised ranks over ``check_every`` steps is below ``tol``,
     and raises when ``max_iter`` steps don't get there. No edges give no ranks.
-    The current values (one row per node) are broadcast to the edge scan when
-    there are at most ``broadcast_nodes`` nodes; otherwise they are shuffled.
-
-    When the graph has at most ``max_two_paths`` paths of length two, the
-    transition list is squared once: sum_k A^k 1 = sum_j (A^2)^j (1 + A 1), so
-    the iteration z <- (1 + A 1) + A^2 z converges at rate d^2, in half the steps.
     """
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v"), F.col(weight).cast("double").alias("w"))
-    nodes = e.select(F.col("u").alias("node")).union(e.select(F.col("v").alias("node"))).distinct().checkpoint()
     out_w = e.groupBy("u").agg(F.sum("w").alias("w_out"))
     p = e.join(out_w, "u").select("u", "v", (F.lit(damping) * F.col("w") / F.col("w_out")).alias("p")).checkpoint()
-    y = nodes.select("node", F.lit(1.0).alias("y")).checkpoint()
+    nodes = p.select(F.col("u").alias("node")).union(p.select("v")).distinct().checkpoint()
     ones = nodes.select("node", F.lit(1.0).alias("c"))
-    indeg = p.groupBy(F.col("v").alias("node")).agg(F.count(F.lit(1)).alias("i"))
-    outdeg = p.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("o"))
-    two_paths = indeg.join(outdeg, "node").select(F.sum(F.col("i") * F.col("o"))).first()[0] or 0
-    if two_paths <= max_two_paths:
-        # s = 1 + A 1, and the squared transitions p2(u, w) = sum_v p(u, v) p(v, w).
-        first = p.select(F.col("v").alias("node"), F.col("p").alias("c"))
-        start = ones.unionByName(first).groupBy("node").agg(F.sum("c").alias("c")).checkpoint()
-        p = (
-            p.alias("a")
-            .join(p.alias("b"), F.col("a.v") == F.col("b.u"))
-            .groupBy(F.col("a.u").alias("u"), F.col("b.v").alias("v"))
-            .agg(F.sum(F.col("a.p") * F.col("b.p")).alias("p"))
-            .checkpoint()
-        )
-    else:
-        start = ones
-
-    def normalised(values: DataFrame) -> DataFrame:
-        total = values.select(F.sum("y")).scalar()
-        return values.select("node", (F.col("y") / total).alias("rank"))
-
-    spark = edges.sparkSession
-    small = nodes.count() <= broadcast_nodes
-    base = start
-    prev = normalised(y).checkpoint()
-    done = 0
-    # The loop runs many tiny stages; re-planning each one adaptively costs more
-    # than it saves, so adaptive execution is paused for the loop only.
-    # Shuffle partitions are sized to the edge list (one per ~1M edges, at most
-    # the session's setting) for the same reason.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    n_edges = p.count()
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.shuffle.partitions", str(max(1, min(int(partitions), -(-n_edges // 1_000_000)))))
-    try:
-        prev = _iterate(y, p, base, nodes, prev, small, normalised, tol, max_iter, check_every)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
-    return prev
-
-
-def _iterate(y, p, base, nodes, prev, small, normalised, tol, max_iter, check_every):
-    done = 0
-    while done < max_iter:
+    y = nodes.select("node", F.lit(1.0 / (1.0 - damping)).alias("y"))
+    before = _normalised(y)
+    for done in range(check_every, max_iter + check_every, check_every):
         for _ in range(check_every):
-            current = y.select(F.col("node").alias("u"), "y")
-            current = F.broadcast(current) if small else current
-            contrib = p.join(current, "u").select(F.col("v").alias("node"), (F.col("y") * F.col("p")).alias("c"))
+            moved = p.join(y.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), (F.col("y") * F.col("p")).alias("c"))
             # Every node gets 1 plus its incoming contributions, in one aggregation.
-            y = base.unionByName(contrib).groupBy("node").agg(F.sum("c").alias("y"))
+            y = ones.unionByName(moved).groupBy("node").agg(F.sum("c").alias("y"))
         y = y.checkpoint()
-        done += check_every
-        ranks = normalised(y).checkpoint()
-        change = ranks.join(prev.withColumnRenamed("rank", "prev"), "node").agg(
-            F.sum(F.abs(F.col("rank") - F.col("prev")))
-        ).first()[0]
-        prev = ranks
+        ranks = _normalised(y).checkpoint()
+        change = ranks.join(before.withColumnRenamed("rank", "before"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("before")))).first()[0]
         if change is None or change < tol:
-            return prev
+            return ranks
+        before = ranks
     raise RuntimeError(f"ranks still change by {change} after {done} steps; allow more than max_iter={max_iter}")
+
+
+def _normalised(values: DataFrame) -> DataFrame:
+    total = values.select(F.sum("y")).scalar()
+    return values.select("node", (F.col("y") / total).alias("rank"))
