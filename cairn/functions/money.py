@@ -14,22 +14,33 @@ from pyspark.sql import functions as F
 MONEY_SCALE = 2
 
 
+def _is_finite(d: Column) -> Column:
+    return ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+
+
 def to_units(c: Column, scale: int = MONEY_SCALE) -> Column:
-    """The value as an exact decimal with ``scale`` places (NULL for NaN/infinity)."""
+    """The value as an exact decimal with ``scale`` places.
+
+    NULL for NaN, infinity and values too large for the decimal (28 digits).
+    """
     d = c.cast("double")
-    finite = ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
-    return F.when(finite, d.try_cast(f"decimal(20,{scale})"))
+    return F.when(_is_finite(d), d.try_cast(f"decimal(28,{scale})"))
+
+
+def _any_too_large(d: Column, scale: int) -> Column:
+    return F.coalesce(F.bool_or(_is_finite(d) & to_units(d, scale).isNull()), F.lit(False))
 
 
 def exact_sum(c: Column, scale: int = MONEY_SCALE) -> Column:
     """Exact sum of the non-NULL values, as a double; NULL when there are none.
 
     NaN or infinite inputs make the result NaN or infinite, as a double sum would.
+    With a value too large for an exact decimal, it is the plain sum of doubles.
     """
     d = c.cast("double")
     exact = F.sum(to_units(d, scale)).cast("double")
     non_finite = F.sum(F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), d))
-    return F.coalesce(non_finite, exact)
+    return F.coalesce(non_finite, F.when(_any_too_large(d, scale), F.sum(d)).otherwise(exact))
 
 
 def round_half_away(units_sum: Column, n: Column, scale: int = MONEY_SCALE) -> Column:
@@ -42,7 +53,7 @@ def round_half_away(units_sum: Column, n: Column, scale: int = MONEY_SCALE) -> C
     whole = (units_sum * F.lit(factor)).cast("decimal(38,0)")
     num = F.abs(whole) * F.lit(2) + n.cast("decimal(38,0)")
     den = n.cast("decimal(38,0)") * F.lit(2)
-    q = F.call_function("div", num, den)
+    q = ((num - num % den) / den).cast("decimal(38,0)")
     rounded = F.when(whole < 0, -q).otherwise(q)
     return F.when(n > 0, rounded.cast("double") / F.lit(float(factor)))
 
@@ -50,15 +61,11 @@ def round_half_away(units_sum: Column, n: Column, scale: int = MONEY_SCALE) -> C
 def rounded_exact_mean(c: Column, scale: int = MONEY_SCALE) -> Column:
     """Exact mean of the non-NULL values, rounded half away from zero.
 
-    NaN when any value is NaN; NULL when there are no values.
+    NaN when any value is NaN; NULL when there are no values. With a value too
+    large for an exact decimal, it is the plain mean of doubles.
     """
     d = c.cast("double")
     units = F.sum(to_units(d, scale))
     n = F.count(d)
     has_nan = F.max(F.isnan(d).cast("int")) == F.lit(1)
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(round_half_away(units, n, scale))
-
-
-def round_money(c: Column, scale: int = MONEY_SCALE) -> Column:
-    """Round a double half away from zero to ``scale`` places."""
-    return F.round(c, scale)
+    return F.when(has_nan, F.lit(float("nan"))).when(_any_too_large(d, scale), F.avg(d)).otherwise(round_half_away(units, n, scale))

@@ -169,3 +169,10 @@ def test_time_columns_ignore_the_session_time_zone(spark):
         assert r.mo == dt.datetime(2023, 3, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_large_finite_values_stay_in_sums_and_means(spark):
+    for big in (1e19, 1e300):
+        df = spark.createDataFrame([(big,), (2.0,)], "v double")
+        total, mean = df.agg(exact_sum(F.col("v")), rounded_exact_mean(F.col("v"))).first()
+        assert math.isclose(total, big) and math.isclose(mean, big / 2)
