@@ -14,7 +14,6 @@ never served from an older store; a store that has disappeared is rebuilt.
 
 from __future__ import annotations
 
-import tempfile
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -51,17 +50,6 @@ def input_signature(spark: SparkSession, tables_dir: str) -> tuple:
     return tuple(sig)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint dir; a new local one only when the session names none."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cairn-checkpoints-"))
-    return sc.getCheckpointDir()
-
-
 @dataclass
 class TripTables:
     """Lazy access to the input tables in ``tables_dir`` and their derived layers."""
@@ -96,7 +84,6 @@ class TripTables:
 
     def _stored(self, layer: str, build) -> DataFrame:
         """The layer read from its store, writing the store first if needed."""
-        ensure_checkpoint_dir(self.spark)
         key = (self.spark.sparkContext.applicationId, self.tables_dir, self._signature, layer)
         path = _STORED.get(key)
         if path is None or not path_exists(self.spark, path):

@@ -12,13 +12,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.jobs.inputs import TripTables, ensure_checkpoint_dir
+from cairn.jobs.inputs import TripTables
 from cairn.plans import increments, layers
 from cairn.plans.bronze import bronze_trips
 from cairn.plans.gold import gold_metrics
 from cairn.plans.silver import silver_lookup, silver_trips
 from cairn.sources.queue import first_deliveries
-from cairn.sources.tables import work_dir
+from cairn.sources.tables import ensure_checkpoint_dir, work_dir
 
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 

@@ -40,7 +40,6 @@ LOOKUP_COLUMNS = ["LocationID", "Borough", "Zone", "service_zone"]
 
 BRONZE_TRIP_COLUMNS = ["raw_trip_id", "source_file", *TRIP_SOURCE_COLUMNS, "load_timestamp"]
 BRONZE_LOOKUP_COLUMNS = [*LOOKUP_COLUMNS, "source_file", "load_timestamp", "raw_lookup_id"]
-MANIFEST_COLUMNS = ["source_file", "processed_at"]
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("processed_at", T.TimestampType())]
 )
@@ -82,7 +81,6 @@ GOLD_COLUMNS = [
     "total_revenue",
     "avg_distance",
 ]
-GOLD_KEY = ["month", "pickup_zone", "dropoff_zone"]
 
 # Published data-quality limits: metric, comparison, threshold.
 QUALITY_LIMITS: list[tuple[str, str, int]] = [

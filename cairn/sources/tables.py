@@ -6,6 +6,7 @@ a fresh directory and never overwrite a path that the same plan reads.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,25 +37,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``."""
-    w = df.write.mode(mode)
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder that the session names for lineage cuts and intermediate tables.
 
-
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, unique folder for intermediate tables under the session's checkpoint dir.
-
-    The checkpoint dir is the shared folder the cluster names for lineage cuts; a
-    job writes its intermediate tables there so that every executor can read
-    them. Raises when the session names none.
+    A session that runs on one machine and names none gets a new local folder; on
+    a cluster, where executors would not see it, a missing setting raises.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
-    return f"{base.rstrip('/')}/cairn-{purpose}-{uuid.uuid4().hex[:12]}"
+        if sc.master.split("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; it must name a shared folder")
+        base = tempfile.mkdtemp(prefix="cairn-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder for intermediate tables under the session's checkpoint dir."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/cairn-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, spark: SparkSession, purpose: str) -> DataFrame:
