@@ -17,28 +17,21 @@ from pyspark.sql import functions as F
 def ols_two_features(df: DataFrame, group: Sequence[str], x1: str, x2: str, y: str, min_n: int = 3) -> DataFrame:
     """Per group: n, intercept, coefficients b1 (of ``x1``), b2 (of ``x2``) and r2.
 
-    Groups with fewer than ``min_n`` rows are left out; a singular design gives
+    Rows with a missing value don't count. Groups with fewer than ``min_n`` rows are left out; a singular design gives
     NULL coefficients.
     """
-    means = df.groupBy(*group).agg(
+    sums = df.dropna(subset=[x1, x2, y]).groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(x1).alias("m1"),
         F.avg(x2).alias("m2"),
         F.avg(y).alias("my"),
+        F.covar_pop(x1, x1).alias("s11"),
+        F.covar_pop(x2, x2).alias("s22"),
+        F.covar_pop(x1, x2).alias("s12"),
+        F.covar_pop(x1, y).alias("s1y"),
+        F.covar_pop(x2, y).alias("s2y"),
+        F.covar_pop(y, y).alias("syy"),
     ).where(F.col("n") >= min_n)
-    c1, c2, cy = F.col(x1) - F.col("m1"), F.col(x2) - F.col("m2"), F.col(y) - F.col("my")
-    sums = df.join(means, list(group), "inner").groupBy(*group).agg(
-        F.first("n").alias("n"),
-        F.first("m1").alias("m1"),
-        F.first("m2").alias("m2"),
-        F.first("my").alias("my"),
-        F.sum(c1 * c1).alias("s11"),
-        F.sum(c2 * c2).alias("s22"),
-        F.sum(c1 * c2).alias("s12"),
-        F.sum(c1 * cy).alias("s1y"),
-        F.sum(c2 * cy).alias("s2y"),
-        F.sum(cy * cy).alias("syy"),
-    )
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
     b1 = F.try_divide(F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y"), F.when(det != 0, det))
     b2 = F.try_divide(F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y"), F.when(det != 0, det))
