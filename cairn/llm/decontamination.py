@@ -1,6 +1,6 @@
 """Finds benchmark items that leaked into documents, whole or slightly changed.
 
-Every run of words as long as a benchmark item's window gets a SimHash, the bitwise majority
+Every window of words, in documents and in benchmark items, gets a SimHash, the bitwise majority
 of its words' 64-bit hashes. Two fingerprints of at most RADIUS different bits agree, but for
 one bit, in one of four 16-bit blocks, so an index of blocks and their one-bit neighbours finds
 all of them. What it finds is then compared exactly, by the weight of the shared shingles.
@@ -19,7 +19,7 @@ SIMILARITY = 0.75
 RADIUS = 7
 # A window has 2^k - 1 words, so that the top bit of a k-bit count is the majority.
 LEVELS = (1, 2, 3, 4, 5)
-BROADCAST_ITEMS = 5000
+BROADCAST_ROWS = 2_000_000
 STRETCH = 64
 WHITE = " \t\n\x0b\f\r"
 
@@ -87,12 +87,19 @@ def _blocks(level: int, fingerprint: Column) -> list[Column]:
 
 
 def benchmark_index(items: DataFrame, top: int) -> DataFrame:
-    """Index rows of the first and the last window of each item: key, mark, item_id, offset."""
+    """Index rows of the windows at every word of each item: key, mark, item_id, offset.
+
+    An item has windows of the largest width that fits. Changes at both ends or in the middle can
+    reach all of those and still leave the item similar, so it has windows of the next width too.
+    Items of 8 to 14 words don't need them: what is similar to one has seven words in a row unchanged.
+    """
     words = items.select("item_id", word_list(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
-    level = F.least(F.floor(F.log2(F.size("item_words") + 1.0)), F.lit(top)).cast("int")
+    size = F.size("item_words")
+    level = F.least(F.floor(F.log2(size + 1.0)), F.lit(top)).cast("int")
+    lowest = F.when((size == 7) | (size >= 15), level - 1).otherwise(level)
     width = F.pow(F.lit(2), "level").cast("int") - 1
-    placed = words.withColumn("level", level).withColumn("hashes", F.transform("item_words", lambda w: F.xxhash64(w)))
-    placed = placed.withColumn("pos", F.explode(F.array_distinct(F.array(F.lit(0), F.size("item_words") - width))))
+    placed = words.withColumn("level", F.explode(F.sequence(lowest, level))).withColumn("hashes", F.transform("item_words", lambda w: F.xxhash64(w)))
+    placed = placed.withColumn("pos", F.explode(F.sequence(F.lit(0), size - width)))
     marked = fingerprints(placed, top)
     keys = F.lit(None).cast("array<bigint>")
     mark = F.lit(None).cast("bigint")
@@ -128,7 +135,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     levels = [r[0] for r in index.select(F.shiftright("key", 18).cast("int")).distinct().collect()]
     if not levels:
         levels = [top]
-    if benchmark.count() <= BROADCAST_ITEMS:
+    if index.count() <= BROADCAST_ROWS:
         index = F.broadcast(index)
     words = docs.select("doc_id", word_list(F.col("text")).alias("words"))
     # Only ids and positions go on from here; the words of what is found are fetched again.

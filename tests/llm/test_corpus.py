@@ -98,6 +98,19 @@ def test_benchmark_items_are_found_where_they_are(spark):
     assert {(r.doc_id, r.item_id, r.start_word) for r in found.collect()} == {(1, 1, 3), (2, 2, 70), (5, 2, 3)}
 
 
+def test_benchmark_items_changed_at_both_ends_are_found(spark):
+    # Made-up items of several lengths, and copies with so many words changed at each end.
+    items, texts = [], []
+    for size, changed in ((20, 1), (33, 2), (59, 3), (100, 4)):
+        for _ in range(30):
+            i = len(items)
+            middle = [f"i{i}w{j}long" for j in range(size - 2 * changed)]
+            items.append((i, " ".join([f"i{i}a{j}" for j in range(changed)] + middle + [f"i{i}z{j}" for j in range(changed)])))
+            texts.append((i, " ".join(["before"] * 9 + [f"new{j}" for j in range(changed)] + middle + [f"end{j}" for j in range(changed)] + ["after"] * 9)))
+    found = decontamination.find_contamination(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
+
+
 def test_plain_text_of_a_broken_page():
     page = "<html><head><title>T</title><style>p{}</style></head><body><p>One &amp; two<br>three<script>var a='<p>'</script><p>four"
     assert plain_text(HIDDEN.sub(" ", page)) == "One & two\nthree\nfour"
