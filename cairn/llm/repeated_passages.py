@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +23,14 @@ from cairn.sources.tables import materialize, read_table
 
 WINDOW = 35
 PERIOD = 21
-NULL_ID = -(2**63)
 # Every difference modulo 21 is one between two of these.
 COVER = np.isin(np.arange(PERIOD), [0, 1, 4, 14, 16])
 # A window start that stands for the whole text.
 WHOLE = 2**31 - 1
 # ``hash`` was seen at ``place``, whose upper half is a position and whose lower half tells texts
-# apart. If it is seen at another place too, ``doc_id`` is to hear of the position. A ``first``
+# apart. If it is seen at another place too, the text ``key`` is to hear of the position. A ``first``
 # of 0 or more needs no match: positions from there to that in ``place`` are known to repeat.
-SIGHTING = "first int, hash long, place long, doc_id long"
+SIGHTING = "first int, hash long, place long, key long"
 REPLY, NO_REPLY = -1, -2
 
 
@@ -55,7 +55,7 @@ def _sightings(hashes: np.ndarray, texts: np.ndarray, ids: np.ndarray, at: np.nd
         np.concatenate([places[alone], low[twice], high[twice], k_last << 32]),
         np.concatenate([ids[alone], np.zeros(2 * len(tell), np.int64), k_ids]),
     ]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "hash", "place", "doc_id"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["first", "hash", "place", "key"])
 
 
 def merge_spans(ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,8 +86,12 @@ def _contents(chunk: Words) -> np.ndarray:
 def _find(batches: Iterator[pa.RecordBatch], extend: bool) -> Iterator[pa.RecordBatch]:
     """Sightings of whole texts and anchors, or (``extend``) of the windows that start in the column ``spans``."""
     width = WINDOW if extend else WINDOW - PERIOD + 1
+    # Tells rows apart, also those that are the same in id and text.
+    number = TaskContext.get().partitionId() << 40
     for batch in batches:
-        ids = batch["doc_id"].fill_null(NULL_ID).to_numpy(zero_copy_only=False)
+        ids = batch["key"].to_numpy(zero_copy_only=False)
+        numbers = np.arange(number, number + len(ids), dtype=np.uint64)
+        number += len(ids)
         spans = batch["spans"].to_pylist() if extend else None
         found, seen = [], set()
         for chunk in words(batch["text"]):
@@ -106,7 +110,7 @@ def _find(batches: Iterator[pa.RecordBatch], extend: bool) -> Iterator[pa.Record
                 doc = np.searchsorted(chunk.first, at, side="right") - 1
             else:
                 copied = np.flatnonzero(n >= WINDOW)
-                found.append((mix(content[copied]), own[copied].view(np.uint64), own[copied], np.full(len(copied), WHOLE)))
+                found.append((mix(content[copied]), mix(numbers[chunk.rows.start + copied]), own[copied], np.full(len(copied), WHOLE)))
                 runs = [np.flatnonzero(COVER[np.arange(n[row] - width + 1) % PERIOD]) + chunk.first[row] for row in rows]
                 at = np.concatenate([np.zeros(0, np.int64), *runs])
                 doc = np.repeat(rows, [len(run) for run in runs])
@@ -116,7 +120,7 @@ def _find(batches: Iterator[pa.RecordBatch], extend: bool) -> Iterator[pa.Record
 
 
 def _repeated(sightings: DataFrame, reach: int) -> DataFrame:
-    """Per document, the runs of window starts whose hash was seen at two places: doc_id, spans.
+    """Per text, the runs of window starts whose hash was seen at two places: key, spans.
 
     A position stands for the window starts up to ``reach`` words before it.
     """
@@ -125,7 +129,7 @@ def _repeated(sightings: DataFrame, reach: int) -> DataFrame:
     last = F.shiftright("place", 32).cast("int")
     first = F.greatest(F.when(F.col("first") >= 0, F.col("first")).otherwise(last) - reach, F.lit(0))
     met = sightings.withColumn("twice", twice).where((F.col("first") >= 0) | ((F.col("first") == REPLY) & F.col("twice")))
-    return met.groupBy("doc_id").agg(F.collect_list(F.struct(first.alias("first"), last.alias("last"))).alias("spans"))
+    return met.groupBy("key").agg(F.collect_list(F.struct(first.alias("first"), last.alias("last"))).alias("spans"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,16 +162,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     than space and 0x09-0x0D, compared unchanged. "Elsewhere" includes other places of the same
     text. All occurrences go, none is kept. Returns doc_id, n_words, n_removed, kept_sha256 and
     kept_text (kept words joined by a space), a row for each input row. Null text has no words.
-    Ids must be unique; rows with a null id are handled as one document. No rows give no rows.
+    Each row is a document of its own, also where ids are null or repeat. No rows give no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # Rows that are the same in id and text share a key, as they lose the same words.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").withColumn("key", F.xxhash64("doc_id", "text"))
     anchors = materialize(_repeated(texts.mapInArrow(lambda b: _find(b, False), SIGHTING), PERIOD - 1), docs.sparkSession, "anchors")
-    # All joins below need texts dealt by doc_id, so Spark ships them once.
-    near = texts.join(anchors, "doc_id").where("text is not null")
+    # All joins below need texts dealt by key, so Spark ships them once.
+    near = texts.join(anchors, "key").where("text is not null")
     wanted = near.mapInArrow(lambda b: _find(b, True), SIGHTING)
-    whole = anchors.select("doc_id", F.filter("spans", lambda s: s["last"] == WHOLE).alias("spans")).where(F.size("spans") > 0)
-    gone = _repeated(wanted, 0).unionByName(whole).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return texts.join(gone, "doc_id", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
+    whole = anchors.select("key", F.filter("spans", lambda s: s["last"] == WHOLE).alias("spans")).where(F.size("spans") > 0)
+    gone = _repeated(wanted, 0).unionByName(whole).groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return texts.join(gone, "key", "left").mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

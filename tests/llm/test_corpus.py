@@ -65,6 +65,14 @@ def test_repeated_passages(docs):
         assert got[i].kept_text == " ".join(x for j, x in enumerate(w) if j not in gone), i
 
 
+def test_repeated_passages_of_rows_without_own_ids(spark):
+    shared, twice = " ".join(f"s{i}" for i in range(40)), " ".join(f"t{i}" for i in range(50))
+    rows = [(None, f"one {shared}"), (None, "alone"), (1, f"{shared} two"), (2, twice), (2, twice), (3, f"three {shared} " + "long " * 9), (3, "short"), (None, None)]
+    got = repeated_passages.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    want = [(None, "one"), (None, "alone"), (1, "two"), (2, ""), (2, ""), (3, "three" + " long" * 9), (3, "short"), (None, "")]
+    assert Counter((r.doc_id, r.kept_text) for r in got) == Counter(want)
+
+
 def test_similar_groups(docs):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(docs).collect()}
     assert {got[i][1] for i in (1, 2, 3)} == {1}
