@@ -8,6 +8,7 @@ Sequences of one length form a bucket, from which batches are drawn as full rect
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,46 +21,67 @@ from cairn.llm.long_texts import hashed_texts
 from cairn.sources.tables import read_table
 
 MAX_TOKENS = 4096
+GROUP = 1_000
+REMEMBERED_WORDS = 1_000_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 _PIECES = "doc_id long, start long, ids binary, doc_tokens long"
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    # The names of special tokens are ordinary text when a document holds them.
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
 def binary_lengths(n: int, longest: int = MAX_TOKENS) -> list[int]:
     """Powers of two that add up to ``n``, longest first, none above ``longest`` (itself a power of two)."""
     rest = n % longest
     return [longest] * (n // longest) + [1 << bit for bit in range(longest.bit_length() - 2, -1, -1) if rest >> bit & 1]
 
 
-def encode_words(words: list[bytes], hashes: np.ndarray, tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of the words in turn, and how many each has. Every different word is encoded once."""
-    _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-    encoded = [e.ids for e in tokenizer.encode_batch([words[i].decode() for i in first], add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-    begin, size = (np.cumsum(sizes) - sizes)[word], sizes[word]
-    place = np.cumsum(size) - size
-    return flat[np.repeat(begin - place, size) + np.arange(int(size.sum()))], size
+class WordEncoder:
+    """Encodes texts word by word. A word's ids are remembered, so that common words are encoded once."""
+
+    def __init__(self, definition: str) -> None:
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        # The names of special tokens are ordinary text when a document holds them.
+        self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[int, int] = {}
+        self.ids, self.ends = array("I"), array("q", [0])
+
+    def encode(self, words: list[bytes], hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the words in turn, and how many each has. ``hashes`` tells the words apart."""
+        if len(self.number) > REMEMBERED_WORDS:
+            self._forget()
+        different, first, word = np.unique(hashes, return_index=True, return_inverse=True)
+        different = different.tolist()
+        new = [i for i, h in enumerate(different) if h not in self.number]
+        self.number.update(zip([different[i] for i in new], range(len(self.number), len(self.number) + len(new)), strict=True))
+        groups = [[words[i].decode() for i in first[new[at : at + GROUP]]] for at in range(0, len(new), GROUP)]
+        for group, encoded in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False), strict=True):
+            sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(group))
+            self.ends.frombytes((self.ends[-1] + np.cumsum(sizes)).tobytes())
+            self.ids.extend(encoded.ids)
+        ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
+        number = np.fromiter(map(self.number.__getitem__, different), np.int64, len(different))[word]
+        begin, size = ends[number], ends[number + 1] - ends[number]
+        place = np.cumsum(size) - size
+        return ids[np.repeat(begin - place, size) + np.arange(int(size.sum()))], size
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def _cut(definition: str, end_id: int, longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tokenizer = _tokenizer(definition)
+    encoder = _encoder(definition)
     for batch in batches:
         for texts in hashed_texts(batch["text"]):
             at, ids, sizes = 0, [], []
             groups = [b" ".join(texts.pieces)] if len(texts.rows) > 1 else texts.pieces
             for piece in groups:
                 own = piece.split()
-                part = encode_words(own, texts.hashes[at : at + len(own)], tokenizer)
+                part = encoder.encode(own, texts.hashes[at : at + len(own)])
                 ids.append(part[0])
                 sizes.append(part[1])
                 at += len(own)
