@@ -37,6 +37,8 @@ class WordEncoder:
     """Encodes texts word by word. A word's ids are remembered, so that common words are encoded once."""
 
     def __init__(self, definition: str) -> None:
+        # Each task has a core of its own; threads inside it would only take turns.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
