@@ -27,20 +27,41 @@ def to_units(c: Column, scale: int = MONEY_SCALE) -> Column:
     return F.when(_is_finite(d), d.try_cast(f"decimal(28,{scale})"))
 
 
-def _any_too_large(d: Column, scale: int) -> Column:
-    return F.coalesce(F.bool_or(_is_finite(d) & to_units(d, scale).isNull()), F.lit(False))
+def sum_parts(c: Column, scale: int = MONEY_SCALE) -> Column:
+    """The state of an exact sum, which can be stored and merged: a struct of units, wide and n.
 
+    ``units`` is the exact sum of the values that a decimal holds, ``wide`` the plain sum of the
+    others (NaN, infinite and very large ones), and ``n`` the number of non-NULL values.
+    """
+    d = c.cast("double")
+    units = to_units(d, scale)
+    return F.struct(F.sum(units).alias("units"), F.sum(F.when(units.isNull(), d)).alias("wide"), F.count(d).alias("n"))
 
-def exact_sum(c: Column, scale: int = MONEY_SCALE) -> Column:
-    """Exact sum of the non-NULL values, as a double; NULL when there are none.
 
-    NaN or infinite inputs make the result NaN or infinite, as a double sum would.
-    With a value too large for an exact decimal, it is the plain sum of doubles.
+def merge_parts(parts: Column) -> Column:
+    """One state from the states of several ``sum_parts``."""
+    return F.struct(F.sum(parts["units"]).alias("units"), F.sum(parts["wide"]).alias("wide"), F.sum(parts["n"]).alias("n"))
+
+
+def parts_total(parts: Column) -> Column:
+    """The sum as a double; NULL when there were no values.
+
+    Exact, unless a value fits no decimal: such values enter as in ordinary addition, so NaN
+    and infinity carry through.
     """
-    d = c.cast("double")
-    exact = F.sum(to_units(d, scale)).cast("double")
-    non_finite = F.sum(F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), d))
-    return F.coalesce(non_finite, F.when(_any_too_large(d, scale), F.sum(d)).otherwise(exact))
+    units = parts["units"].cast("double")
+    return F.when(parts["wide"].isNull(), units).otherwise(F.coalesce(units, F.lit(0.0)) + parts["wide"])
+
+
+def parts_mean(parts: Column, scale: int = MONEY_SCALE) -> Column:
+    """The mean, rounded once, half away from zero; NULL when there were no values."""
+    exact = round_half_away(parts["units"], parts["n"], scale)
+    return F.when(parts["wide"].isNull(), exact).otherwise(F.try_divide(parts_total(parts), parts["n"]))
+
+
+def exact_sum(c: Column, scale: int = MONEY_SCALE) -> Column:
+    """Exact sum of the non-NULL values, as ``parts_total`` gives it."""
+    return parts_total(sum_parts(c, scale))
 
 
 def round_half_away(units_sum: Column, n: Column, scale: int = MONEY_SCALE) -> Column:
@@ -59,13 +80,5 @@ def round_half_away(units_sum: Column, n: Column, scale: int = MONEY_SCALE) -> C
 
 
 def rounded_exact_mean(c: Column, scale: int = MONEY_SCALE) -> Column:
-    """Exact mean of the non-NULL values, rounded half away from zero.
-
-    NaN when any value is NaN; NULL when there are no values. With a value too
-    large for an exact decimal, it is the plain mean of doubles.
-    """
-    d = c.cast("double")
-    units = F.sum(to_units(d, scale))
-    n = F.count(d)
-    has_nan = F.max(F.isnan(d).cast("int")) == F.lit(1)
-    return F.when(has_nan, F.lit(float("nan"))).when(_any_too_large(d, scale), F.avg(d)).otherwise(round_half_away(units, n, scale))
+    """Exact mean of the non-NULL values, as ``parts_mean`` gives it."""
+    return parts_mean(sum_parts(c, scale), scale)

@@ -14,15 +14,18 @@ never served from an older store; a store that has disappeared is rebuilt.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.plans.bronze import bronze_lookup, bronze_trips, counted_trip_rows
-from cairn.plans.gold import gold_metrics
+from cairn.plans.gold import gold_from_sums, trip_sums
+from cairn.plans.schema import SILVER_TRIP_COLUMNS
 from cairn.plans.silver import silver_lookup, silver_trips
-from cairn.sources.tables import path_exists, read_table, work_dir
+from cairn.sources.stored import current_path, replace_table
+from cairn.sources.tables import read_table, work_dir
 
 INPUT_TABLES = ["taxi_trips", "trip_deliveries", "zone_lookup"]
 
@@ -82,15 +85,13 @@ class TripTables:
     def _signature(self) -> tuple:
         return input_signature(self.spark, self.tables_dir)
 
-    def _stored(self, layer: str, build) -> DataFrame:
-        """The layer read from its store, writing the store first if needed."""
+    def _stored(self, layer: str, build: Callable[[], DataFrame], anew: bool = False) -> DataFrame:
+        """The layer read from its store, which is written first if needed, or in any case if ``anew``."""
         key = (self.spark.sparkContext.applicationId, self.tables_dir, self._signature, layer)
-        path = _STORED.get(key)
-        if path is None or not path_exists(self.spark, path):
-            path = work_dir(self.spark, layer)
-            build().write.parquet(path)
-            _STORED[key] = path
-        return self.spark.read.parquet(path)
+        path = _STORED.setdefault(key, work_dir(self.spark, layer))
+        if anew or current_path(self.spark, path) is None:
+            replace_table(build(), path)
+        return self.spark.read.parquet(current_path(self.spark, path))
 
     @cached_property
     def bronze(self) -> DataFrame:
@@ -98,17 +99,41 @@ class TripTables:
 
     @cached_property
     def bronze_lookup(self) -> DataFrame:
-        return bronze_lookup(self.zone_lookup)
+        return self.replace_bronze_lookup(self.zone_lookup)
+
+    def replace_bronze_lookup(self, lookup_raw: DataFrame) -> DataFrame:
+        """Replace the lookup snapshot with the rows of a lookup CSV."""
+        return self._stored("bronze-lookup", lambda: bronze_lookup(lookup_raw), anew=True)
 
     @cached_property
     def lookup(self) -> DataFrame:
         """The cleaned (silver) zone lookup."""
         return silver_lookup(self.zone_lookup)
 
+    def replace_lookup(self) -> DataFrame:
+        """Replace the silver lookup from the bronze snapshot."""
+        return self._stored("lookup", lambda: silver_lookup(self.bronze_lookup), anew=True)
+
+    def _silver_rows(self, anew: bool = False) -> DataFrame:
+        return self._stored("silver", lambda: silver_trips(self.bronze, keep=["source_file"]), anew)
+
     @cached_property
     def silver(self) -> DataFrame:
-        return self._stored("silver", lambda: silver_trips(self.bronze))
+        return self._silver_rows().select(*SILVER_TRIP_COLUMNS)
+
+    def replace_silver(self) -> DataFrame:
+        """Replace the silver trip table from bronze."""
+        return self._silver_rows(anew=True).select(*SILVER_TRIP_COLUMNS)
+
+    @cached_property
+    def sums(self) -> DataFrame:
+        """Sums of silver trips per file, month and pair of zone ids."""
+        return self._stored("sums", lambda: trip_sums(self._silver_rows()))
 
     @cached_property
     def gold(self) -> DataFrame:
-        return self._stored("gold", lambda: gold_metrics(self.silver, self.lookup))
+        return self._stored("gold", lambda: gold_from_sums(self.sums, self.lookup))
+
+    def replace_gold(self) -> DataFrame:
+        """Replace the gold table from the sums and the lookup."""
+        return self._stored("gold", lambda: gold_from_sums(self.sums, self.lookup), anew=True)

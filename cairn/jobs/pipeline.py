@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 
 from cairn.jobs.inputs import TripTables
 from cairn.plans import increments, layers
-from cairn.plans.bronze import bronze_trips
-from cairn.plans.gold import gold_metrics
-from cairn.plans.silver import silver_lookup, silver_trips
+from cairn.plans.gold import gold_from_sums
 from cairn.sources.queue import first_deliveries
 from cairn.sources.tables import ensure_checkpoint_dir, work_dir
 
@@ -46,40 +44,29 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_incremental_append(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Silver for files up to ``cutoff`` is stored; only the later files' silver rows are added."""
     t = TripTables(spark, tables_dir)
-    early, late = _split(t, cutoff)
     lay = _layers(spark, "silver-append")
-    layers.load_bronze(spark, lay, early)
-    layers.rebuild_silver_trips(spark, lay)
-    fresh = layers.load_bronze(spark, lay, late)
-    layers.append_silver_trips(spark, lay, fresh)
+    for rows in _split(t, cutoff):
+        layers.load_bronze(spark, lay, rows)
+        layers.cover_files(spark, lay)
     return layers.read_silver(spark, lay)
 
 
 def gold_incremental_upsert(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Gold for files up to ``cutoff`` is stored; later files update only the months they touch."""
     t = TripTables(spark, tables_dir)
-    early, late = _split(t, cutoff)
     lay = _layers(spark, "gold-upsert")
-    layers.refresh(spark, lay, early, t.zone_lookup)
-    fresh = layers.load_bronze(spark, lay, late)
-    layers.append_silver_trips(spark, lay, fresh)
-    new_silver = (
-        spark.read.parquet(lay.silver_trips)
-        .join(fresh, "source_file", "left_semi")
-        .where(F.col("is_valid_record"))
-        .select("pickup_month")
-    )
-    layers.upsert_gold_months(spark, lay, new_silver)
+    layers.replace_lookup(spark, lay, t.zone_lookup)
+    for rows in _split(t, cutoff):
+        layers.load_bronze(spark, lay, rows)
+        layers.bring_up_to_date(spark, lay)
     return layers.read_gold(spark, lay)
 
 
 def gold_change_set(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Gold groups added, removed, changed or unchanged by the files that arrived after ``cutoff``."""
     t = TripTables(spark, tables_dir)
-    early, _ = _split(t, cutoff)
-    lookup = silver_lookup(t.zone_lookup)
-    before = gold_metrics(silver_trips(bronze_trips(early)), lookup)
-    return increments.gold_change_set(before, t.gold)
+    early = first_deliveries(t.deliveries).where(F.col("arrived_at") <= F.lit(cutoff)).select(F.col("file_name").alias("source_file"))
+    return increments.gold_change_set(gold_from_sums(t.sums.join(early, "source_file", "left_semi"), t.lookup), t.gold)
 
 
 def run_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:

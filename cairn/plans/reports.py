@@ -9,11 +9,13 @@ exactly on its two-decimal values (see ``cairn.functions.money``).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.money import exact_sum, to_units
+from cairn.functions.money import exact_sum, merge_parts, parts_total, sum_parts, to_units
 from cairn.functions.timecols import hour_of_day, iso_weekday, month_start, wall_date
 from cairn.operators.lookups import bounded_broadcast, canonical_rows, join_null_safe
 from cairn.operators.quantiles import median, nearest_rank
@@ -30,8 +32,8 @@ def zone_attributes(lookup: DataFrame) -> DataFrame:
 
 def exact_mean(c: Column) -> Column:
     """Mean of the non-NULL, non-NaN values, from an exact sum; not rounded."""
-    units = to_units(c)
-    return F.try_divide(F.sum(units).cast("double"), F.count(units))
+    known = F.when(~F.isnan(c.cast("double")), c)
+    return F.try_divide(exact_sum(known), F.count(known))
 
 
 def duration_seconds(c: Column) -> Column:
@@ -179,9 +181,8 @@ def _pair_partials(valid: DataFrame) -> DataFrame:
     d = F.col("trip_distance")
     return valid.groupBy("pickup_month", "pulocationid", "dolocationid").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(to_units(F.col("total_amount"))).alias("rev"),
-        F.sum(to_units(d)).alias("dist"),
-        F.count(to_units(d)).alias("dist_n"),
+        sum_parts(F.col("total_amount")).alias("rev"),
+        sum_parts(F.when(~F.isnan(d), d)).alias("dist"),
     )
 
 
@@ -195,8 +196,8 @@ def _flows(valid: DataFrame, lookup: DataFrame, attr: str, names: tuple[str, str
     )
     return j.groupBy(F.col("pickup_month").alias("month"), *names).agg(
         F.sum("n").cast("long").alias("trips"),
-        F.sum("rev").cast("double").alias("revenue"),
-        F.try_divide(F.sum("dist").cast("double"), F.sum("dist_n")).alias("avg_distance"),
+        parts_total(merge_parts(F.col("rev"))).alias("revenue"),
+        F.try_divide(parts_total(merge_parts(F.col("dist"))), F.sum("dist.n")).alias("avg_distance"),
     )
 
 
@@ -213,13 +214,13 @@ def service_zone_flows(valid: DataFrame, lookup: DataFrame) -> DataFrame:
 def revenue_rollup_borough_zone(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     """Monthly revenue at zone, borough and all levels, in one table (a rollup)."""
     parts = valid.groupBy("pickup_month", "pulocationid").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(to_units(F.col("total_amount"))).alias("rev")
+        F.count(F.lit(1)).alias("n"), sum_parts(F.col("total_amount")).alias("rev")
     )
     attrs = zone_attributes(lookup).select(F.col("locationid").alias("_id"), "borough", "zone")
     j = parts.join(attrs, F.col("pulocationid") == F.col("_id"), "left")
     rolled = j.rollup("pickup_month", "borough", "zone").agg(
         F.sum("n").cast("long").alias("trips"),
-        F.sum("rev").cast("double").alias("revenue"),
+        parts_total(merge_parts(F.col("rev"))).alias("revenue"),
         F.grouping_id("pickup_month", "borough", "zone").alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, "zone").when(F.col("_gid") == 1, "borough").when(F.col("_gid") == 3, "all")
@@ -243,7 +244,7 @@ def hourly_speed_profile(valid: DataFrame, lookup: DataFrame) -> DataFrame:
     )
     totals = trips.groupBy("borough", "hour").agg(
         F.count(F.lit(1)).alias("trips"),
-        (F.sum(to_units(F.col("dist"))).cast("double") / (F.sum(duration_seconds(F.col("dur"))) / F.lit(3600.0))).alias(
+        (exact_sum(F.col("dist")) / (F.sum(duration_seconds(F.col("dur"))) / F.lit(3600.0))).alias(
             "mph"
         ),
     )
@@ -488,23 +489,17 @@ def fare_component_mismatch(bronze: DataFrame) -> DataFrame:
         "cbd_congestion_fee",
     ]
     zero = F.lit(0).cast("decimal(20,2)")
-    total = to_units(F.col("total_amount"))
-    comp = None
-    for c in parts:
-        u = F.coalesce(to_units(F.col(c)), zero)
-        comp = u if comp is None else comp + u
-    diff = total - comp
+    amounts = [F.col("total_amount"), *[F.coalesce(F.col(c), F.lit(0.0)) for c in parts]]
+    # NaN, infinite and very large amounts fit no decimal; a row with one is compared in plain doubles.
+    exact = reduce(and_, [to_units(a).isNotNull() for a in amounts])
+    comp = reduce(add, [F.coalesce(to_units(a), zero) for a in amounts[1:]])
+    plain = reduce(add, amounts[1:])
+    components = F.when(exact, comp.cast("double")).otherwise(plain)
+    difference = F.when(exact, (to_units(amounts[0]) - comp).cast("double")).otherwise(amounts[0] - plain)
     return (
         bronze.where(F.col("total_amount").isNotNull())
-        .select("raw_trip_id", "source_file", "total_amount", comp.alias("_comp"), diff.alias("_diff"))
-        .where(F.abs(F.col("_diff")) > F.lit(0.01))
-        .select(
-            "raw_trip_id",
-            "source_file",
-            "total_amount",
-            F.col("_comp").cast("double").alias("components_sum"),
-            F.col("_diff").cast("double").alias("difference"),
-        )
+        .select("raw_trip_id", "source_file", "total_amount", components.alias("components_sum"), difference.alias("difference"))
+        .where(F.abs("difference") > F.lit(0.01))
     )
 
 

@@ -40,9 +40,13 @@ LOOKUP_COLUMNS = ["LocationID", "Borough", "Zone", "service_zone"]
 
 BRONZE_TRIP_COLUMNS = ["raw_trip_id", "source_file", *TRIP_SOURCE_COLUMNS, "load_timestamp"]
 BRONZE_LOOKUP_COLUMNS = [*LOOKUP_COLUMNS, "source_file", "load_timestamp", "raw_lookup_id"]
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("processed_at", T.TimestampType())]
-)
+# Records of what is stored; each also has ``processed_at``, and of several for one file or month the latest counts.
+# Which delivery of a file bronze holds.
+MANIFEST_SCHEMA = "source_file string, delivery string"
+# Which delivery of a file the tables after bronze were made from, and the months of its valid trips.
+COVERED_SCHEMA = "source_file string, delivery string, months array<timestamp_ntz>"
+# What each month of gold was made from.
+GOLD_INPUTS_SCHEMA = "month timestamp_ntz, inputs string"
 
 SILVER_LOOKUP_COLUMNS = ["locationid", "borough", "zone", "service_zone"]
 SILVER_TRIP_COLUMNS = [
