@@ -8,6 +8,8 @@ the plans' pre-aggregation, and the tests compare the two.
 
 from __future__ import annotations
 
+from cairn.plans.publish import DATASETS
+
 
 def _txt(expr: str) -> str:
     return f"coalesce(CAST({expr} AS VARCHAR), 'NULL')"
@@ -171,6 +173,52 @@ GOLD_PREVIEW_SQL = (
 ORDER BY month, pickup_zone NULLS FIRST, dropoff_zone NULLS FIRST LIMIT 20"""
 )
 
+
+
+def _sum_with_nan(expr: str) -> str:
+    return f"CASE WHEN bool_or(isnan({expr})) THEN CAST('nan' AS DOUBLE) ELSE CAST(sum({_cents(expr)}) AS DOUBLE) / 100 END"
+
+
+GOLD_FILE_CONTRIBUTIONS_SQL = (
+    LAYERS_SQL
+    + f"""
+SELECT sha256(concat_ws('||', {_txt('month')}, {_txt('pickup_zone')}, {_txt('dropoff_zone')})) AS gold_record_id,
+       month, pickup_zone, dropoff_zone, source_file, count(*) AS trips,
+       {_exact_sum('total_amount')} AS revenue, {_sum_with_nan('trip_distance')} AS distance, count(trip_distance) AS distance_trips
+FROM (
+  SELECT s.pickup_month AS month, p.zone AS pickup_zone, d.zone AS dropoff_zone, s.source_file, s.total_amount, s.trip_distance
+  FROM silver s
+  LEFT JOIN lk p ON p.locationid = s.pulocationid
+  LEFT JOIN lk d ON d.locationid = s.dolocationid
+  WHERE s.is_valid_record
+)
+GROUP BY month, pickup_zone, dropoff_zone, source_file
+"""
+)
+
+
+def _profile(dataset: str, relation: str, position: int, column: str, declared: str) -> str:
+    """SQL for one row of the data card."""
+    numbers = f" FILTER (WHERE NOT isnan({column}))" if declared == "double" else ""
+    low, high = (f"{end}({column}){numbers}" for end in ("min", "max"))
+    text = (lambda e: _dbl(f"({e} + 0.0)")) if declared == "double" else _txt
+    value = f"{column} + 0.0" if declared == "double" else column
+    ends = ", ".join(f"CASE WHEN {e} IS NOT NULL THEN {text(e)} END" for e in (low, high))
+    return f"SELECT '{dataset}', '{column}', {position}, '{declared}', count(*), count(*) - count({column}), 0, count(DISTINCT {value}), {ends} FROM {relation}"
+
+
+PRODUCT_PUBLISH_SQL = (
+    LAYERS_SQL
+    + GOLD_BODY
+    + ", card(dataset, column_name, position, data_type, rows, nulls, failed, distinct_values, min_value, max_value) AS ("
+    + " UNION ALL ".join(
+        _profile(dataset, relation, position, column, declared)
+        for (dataset, columns), relation in zip(DATASETS.items(), ("gold", "silver", "lk"), strict=True)
+        for position, (column, declared) in enumerate(columns.items(), 1)
+    )
+    + ") SELECT * FROM card"
+)
+
 QUALITY_REPORT_SQL = (
     LAYERS_SQL
     + """
@@ -223,7 +271,9 @@ ORACLE_SQL: dict[str, str] = {
     "silver_zone_lookup": SILVER_LOOKUP_SQL,
     "silver_trip_clean": SILVER_TRIPS_SQL,
     "gold_zone_pair_metrics": GOLD_ZONE_PAIR_METRICS_SQL,
+    "gold_file_contributions": GOLD_FILE_CONTRIBUTIONS_SQL,
     "gold_preview": GOLD_PREVIEW_SQL,
+    "product_publish": PRODUCT_PUBLISH_SQL,
     "quality_report": QUALITY_REPORT_SQL,
     "quality_threshold_check": QUALITY_THRESHOLD_CHECK_SQL,
     "contract_conformance": CONTRACT_CONFORMANCE_SQL,

@@ -358,6 +358,31 @@ FROM (SELECT {_TRIP_KEY} AS trip_key, * FROM bronze)
 GROUP BY trip_key HAVING count(DISTINCT source_file) >= 2
 """
 
+TRIPS_IN_PROGRESS_HOURLY_SQL = (
+    LAYERS_SQL
+    + """
+, parts AS (
+  SELECT pickup_datetime AS s, dropoff_datetime AS e,
+         unnest(generate_series(date_trunc('hour', pickup_datetime),
+                                date_trunc('hour', dropoff_datetime - INTERVAL 1 MICROSECOND), INTERVAL 1 HOUR)) AS hour_start
+  FROM silver WHERE is_valid_record AND dropoff_datetime > pickup_datetime
+),
+driven AS (
+  SELECT hour_start,
+         sum(epoch_us(least(e, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(s, hour_start)))::DOUBLE / 60000000 AS trip_minutes
+  FROM parts GROUP BY hour_start
+),
+counts AS (
+  SELECT i.hour_start, i.at, count(*) AS n
+  FROM (SELECT DISTINCT hour_start, greatest(s, hour_start) AS at FROM parts) i
+  JOIN parts p ON p.hour_start = i.hour_start AND p.s <= i.at AND p.e > i.at
+  GROUP BY i.hour_start, i.at
+)
+SELECT hour_start, max(n) AS peak_trips, any_value(trip_minutes) AS trip_minutes
+FROM counts JOIN driven USING (hour_start) GROUP BY hour_start
+"""
+)
+
 REPORT_SQL: dict[str, str] = {
     "monthly_trip_volume": MONTHLY_TRIP_VOLUME_SQL,
     "vendor_monthly_summary": VENDOR_MONTHLY_SUMMARY_SQL,
@@ -365,6 +390,7 @@ REPORT_SQL: dict[str, str] = {
     "payment_mix_monthly": PAYMENT_MIX_MONTHLY_SQL,
     "payment_type_pivot": PAYMENT_TYPE_PIVOT_SQL,
     "surcharge_revenue_monthly": SURCHARGE_REVENUE_MONTHLY_SQL,
+    "trips_in_progress_hourly": TRIPS_IN_PROGRESS_HOURLY_SQL,
     "trip_duration_histogram": TRIP_DURATION_HISTOGRAM_SQL,
     "duration_percentiles_monthly": DURATION_PERCENTILES_MONTHLY_SQL,
     "zone_usage": ZONE_USAGE_SQL,

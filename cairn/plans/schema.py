@@ -45,6 +45,8 @@ BRONZE_LOOKUP_COLUMNS = [*LOOKUP_COLUMNS, "source_file", "load_timestamp", "raw_
 MANIFEST_SCHEMA = "source_file string, delivery string"
 # Which delivery of a file the tables after bronze were made from, and the months of its valid trips.
 COVERED_SCHEMA = "source_file string, delivery string, months array<timestamp_ntz>"
+# Files that could not be read, and why.
+UNREADABLE_SCHEMA = "source_file string, delivery string, reason string"
 # What each month of gold was made from.
 GOLD_INPUTS_SCHEMA = "month timestamp_ntz, inputs string"
 
