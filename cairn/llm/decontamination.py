@@ -21,6 +21,10 @@ RADIUS = 7
 LEVELS = (1, 2, 3, 4, 5)
 BROADCAST_ROWS = 2_000_000
 STRETCH = 64
+# Candidates meet parts of a document that begin at every PART-th word.
+PART = 256
+# The bits of a run's number that hold its weight.
+WEIGHT = (1 << 20) - 1
 WHITE = " \t\n\x0b\f\r"
 
 
@@ -109,15 +113,56 @@ def benchmark_index(items: DataFrame, top: int) -> DataFrame:
     return marked.select(F.explode(keys).alias("key"), mark.alias("mark"), "item_id", F.col("pos").alias("offset"))
 
 
-def shingles(words: Column) -> Column:
-    """Distinct runs of five words; fewer words are one shingle."""
-    last = F.greatest(F.size(words) - SHINGLE, F.lit(0))
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda i: F.array_join(F.slice(words, i + 1, SHINGLE), " ")))
+def runs(words: Column, size: int = SHINGLE) -> Column:
+    """A number for each run of ``size`` words, in order; equal runs have equal numbers.
+
+    The low bits hold the run's length in characters, which is its weight: runs of short
+    function words count for less.
+    """
+
+    def number(text: Column) -> Column:
+        return F.xxhash64(text).bitwiseAND(F.lit(~WEIGHT)).bitwiseOR(F.least(F.length(text), F.lit(WEIGHT)).cast("long"))
+
+    texts = F.transform(F.sequence(F.lit(0), F.size(words) - size), lambda i: F.array_join(F.slice(words, i + 1, size), " "))
+    return F.when(F.size(words) >= size, F.transform(texts, number)).otherwise(F.array().cast("array<bigint>"))
 
 
-def weight(parts: Column) -> Column:
-    """A shingle weighs its characters, so that runs of short function words count for less."""
-    return F.aggregate(parts, F.lit(0), lambda total, s: total + F.length(s))
+def weight(numbers: Column) -> Column:
+    """Sum of the weights of different runs."""
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, x: total + x.bitwiseAND(F.lit(WEIGHT)))
+
+
+def _compared(spots: DataFrame, words: DataFrame, benchmark: DataFrame, longest: int) -> DataFrame:
+    """The candidates (doc_id, item_id, start_word) that are similar enough, with their similarity.
+
+    Runs are numbered once per document and item. A document goes out in parts that overlap by the
+    longest item, so a candidate meets a short row however long the document is, and a document with
+    many candidates is spread over tasks.
+    """
+    items = benchmark.select("item_id", word_list(F.col("text")).alias("item_words")).withColumn("n", F.size("item_words")).where("n > 0")
+    # An item of fewer words than a shingle is one run; only sizes that occur are numbered.
+    short = sorted(r[0] for r in items.where(F.col("n") < SHINGLE).select("n").distinct().collect())
+    own = runs(F.col("item_words"))
+    for size in short:
+        own = F.when(F.col("n") == size, runs(F.col("item_words"), size)).otherwise(own)
+    items = items.select("item_id", F.least("n", F.lit(SHINGLE)).alias("size"), F.size(own).alias("n_runs"), F.array_distinct(own).alias("item"))
+
+    sizes = [*short, SHINGLE]
+    names = [f"runs_{k}" for k in sizes]
+    numbered = words.where(F.size("words") > 0).select("doc_id", *[runs(F.col("words"), k).alias(name) for k, name in zip(sizes, names, strict=True)])
+    bases = F.sequence(F.lit(0), F.greatest(F.lit(1), *[F.size(name) for name in names]) - 1, F.lit(PART))
+    # The parts are cut before they are dealt out as rows, so no row holds a whole text.
+    parts = F.transform(bases, lambda i: F.struct(i.alias("base"), *[F.slice(name, i + 1, PART + longest).alias(name) for name in names]))
+    parts = numbered.select("doc_id", F.explode(parts).alias("part")).select("doc_id", "part.*")
+    placed = spots.withColumn("base", F.col("start_word") - F.col("start_word") % PART).join(parts, ["doc_id", "base"]).join(items, "item_id")
+    there = F.col(f"runs_{SHINGLE}")
+    for size in short:
+        there = F.when(F.col("size") == size, F.col(f"runs_{size}")).otherwise(there)
+    passage = F.slice(there, F.col("start_word") - F.col("base") + 1, F.col("n_runs"))
+    # Most candidates share no run with the item and go before their weights are added up.
+    shared = placed.select("doc_id", "item_id", "start_word", "item", passage.alias("passage")).where(F.arrays_overlap("item", "passage"))
+    similarity = weight(F.array_intersect("item", "passage")) / weight(F.array_union("item", "passage"))
+    return shared.withColumn("similarity", similarity).where(F.col("similarity") >= SIMILARITY)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -147,10 +192,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     near = probed.drop("block").join(index, "key").where(F.bit_count(found.bitwiseXOR(F.col("mark"))) <= RADIUS)
     spots = near.select("doc_id", "item_id", F.greatest(F.col("pos") - F.col("offset"), F.lit(0)).alias("start_word")).distinct()
     spots = materialize(spots, docs.sparkSession, "candidates")
-    items = benchmark.select("item_id", word_list(F.col("text")).alias("item_words")).where(F.size("item_words") > 0)
-    passages = spots.join(items, "item_id").join(words, "doc_id").withColumn("passage", F.slice("words", F.col("start_word") + 1, F.size("item_words")))
-    sides = passages.select("doc_id", "item_id", "start_word", shingles(F.col("item_words")).alias("a"), shingles(F.col("passage")).alias("b"))
-    similar = sides.withColumn("similarity", weight(F.array_intersect("a", "b")) / weight(F.array_union("a", "b"))).where(F.col("similarity") >= SIMILARITY)
+    similar = _compared(spots, words, benchmark, longest)
     best = similar.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", -F.col("start_word"))).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("start_word"), F.col("best.similarity").alias("similarity"))
 
