@@ -165,7 +165,7 @@ def file_ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layer_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per source file across raw, bronze, silver and valid rows."""
     t = _t(spark, tables_dir)
-    return audit.layer_row_reconciliation(t.deliveries, t.trips, t.bronze)
+    return audit.layer_row_reconciliation(t.deliveries, t.trips, t.bronze, t.sums)
 
 
 def late_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
