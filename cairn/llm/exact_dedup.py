@@ -43,6 +43,7 @@ class ContentTable:
     def __init__(self) -> None:
         self.slots: list[int | None] = [None] * 1024
         self.entries: list[list] = []
+        self.size = 0
 
     def add(self, digest: str, text: str, keep_id: int | None, copies: int) -> None:
         """Merge a record into the entry of its content, or make one."""
@@ -54,6 +55,7 @@ class ContentTable:
             return
         self.slots[at] = len(self.entries)
         self.entries.append([digest, text, keep_id, copies])
+        self.size += len(text) + 200
         if 2 * len(self.entries) > len(self.slots):
             self.slots = [None] * (2 * len(self.slots))
             for number, entry in enumerate(self.entries):
@@ -69,18 +71,19 @@ class ContentTable:
 
 
 def _classes(batches: Iterator[pa.RecordBatch], depth: int, table_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Classes of equal texts among the records; splits them into spill files when they don't fit a table."""
-    held, size, batches = [], 0, iter(batches)
+    """Classes of equal texts among the records; splits them into spill files when their different texts don't fit a table.
+
+    Records enter the table as they arrive, so copies take no room, however many there are.
+    """
+    table, batches = ContentTable(), iter(batches)
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
-        if size > table_bytes and depth < 64:
-            yield from _split(held, batches, depth, table_bytes)
-            return
-    table = ContentTable()
-    for batch in held:
         for record in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             table.add(*record)
+        if table.size > table_bytes and len(table.entries) > 1 and depth < 64:
+            held = [_as_record([pa.array(column, kind) for column, kind in zip(zip(*table.entries, strict=True), _RECORD.types, strict=True)])]
+            del table
+            yield from _split(held, batches, depth, table_bytes)
+            return
     digests, _, keep, copies = zip(*table.entries, strict=True) if table.entries else ((), (), (), ())
     yield pa.RecordBatch.from_arrays([pa.array(digests, pa.string()), pa.array(keep, pa.int64()), pa.array(copies, pa.int64())], ["digest", "keep_id", "group_size"])
 

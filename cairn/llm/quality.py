@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.samples import fold, labelled_sample
-from cairn.llm.wordhash import words
+from cairn.llm.wordhash import text_bytes, words
 from cairn.sources.tables import read_table
 
 TRAIN_ROWS = 20_000
@@ -31,20 +31,22 @@ FEATURES = [*GROUPS, "words", "word_length", "distinct_words", "top_word"]
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row of FEATURES for each whole text."""
     out = []
+    _, offsets = text_bytes(texts)
     for chunk in words(texts, fold_case=True):
         n = np.diff(chunk.first).astype(np.float64)
+        # Where each text's own bytes begin and end, whatever stands beside it.
+        edges = offsets[chunk.rows.start : chunk.rows.stop + 1] - offsets[chunk.rows.start]
         table = np.zeros((len(chunk.rows), len(FEATURES)))
-        if len(chunk.starts):
+        if len(chunk.data):
             group = np.zeros(256, np.uint8)
             for number, members in enumerate(GROUPS.values(), 1):
                 group[list(members)] = number
             kinds = group[chunk.data]
             at = np.flatnonzero(kinds)
-            owner = np.clip(np.searchsorted(chunk.starts[np.minimum(chunk.first[:-1], len(chunk.starts) - 1)], at, side="right") - 1, 0, None)
+            owner = np.searchsorted(edges, at, side="right") - 1
             counts = np.bincount(owner * (len(GROUPS) + 1) + kinds[at], minlength=len(n) * (len(GROUPS) + 1)).reshape(len(n), -1)
             table[:, : len(GROUPS)] = counts[:, 1:] / np.maximum(n, 1)[:, None]
-            begins = np.append(chunk.starts, len(chunk.data))[np.minimum(chunk.first, len(chunk.starts))]
-            table[:, -3] = np.diff(begins) / np.maximum(n, 1)
+            table[:, -3] = np.diff(edges) / np.maximum(n, 1)
             for row in np.flatnonzero(n):
                 own = np.sort(chunk.hashes[chunk.first[row] : chunk.first[row + 1]])
                 runs = np.diff(np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1], [True]])))
