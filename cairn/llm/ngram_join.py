@@ -7,7 +7,9 @@ tile, bitmap signatures bound the overlap of two sets from above by counting bit
 that stay possible are compared exactly, as sorted arrays.
 
 A large group of near copies is not compared pair by pair. For some rounds each set meets only
-the hub of its tile, and linked sets form groups. Then only sets of different groups meet.
+the hub of its tile, and linked sets form groups. Then only sets of different groups meet: first
+each with the likeliest partner of its block, which joins most of what is left of a large group,
+and at last with all partners that stay possible.
 """
 
 from __future__ import annotations
@@ -130,19 +132,19 @@ def _rarest(classes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (keys, ids)], ["key", "set_id"])
 
 
-def _possible(a_n, a_bits: np.ndarray, b_n, b_bits: np.ndarray) -> np.ndarray:
-    """Whether sets may be similar enough, from their sizes and what their signatures don't share."""
+def _highest_percent(a_n, a_bits: np.ndarray, b_n, b_bits: np.ndarray) -> np.ndarray:
+    """The most that sets can have in common, from their sizes and what their signatures don't share."""
     size = min(a_bits.shape[-1], b_bits.shape[-1])
     a_bits, b_bits = fold(a_bits, size), fold(b_bits, size)
     overlap = np.minimum(a_n - np.bitwise_count(a_bits & ~b_bits).sum(-1, dtype=np.int64), b_n - np.bitwise_count(b_bits & ~a_bits).sum(-1, dtype=np.int64))
-    return 100 * overlap >= PERCENT * (a_n + b_n - overlap)
+    return 100 * overlap / (a_n + b_n - overlap)
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a_n, b_n = (batch[c].to_numpy() for c in ("a_n", "b_n"))
         keep = [
-            min(m, n) * 100 >= PERCENT * max(m, n) and bool(_possible(m, np.frombuffer(a.as_py(), np.uint8)[None], n, np.frombuffer(b.as_py(), np.uint8)[None])[0])
+            min(m, n) * 100 >= PERCENT * max(m, n) and bool(_highest_percent(m, np.frombuffer(a.as_py(), np.uint8)[None], n, np.frombuffer(b.as_py(), np.uint8)[None])[0] >= PERCENT)
             for m, n, a, b in zip(a_n, b_n, batch["a_bits"], batch["b_bits"], strict=True)
         ]
         yield batch.select(["a", "b", "a_doc", "b_doc"]).filter(pa.array(keep, pa.bool_()))
@@ -185,8 +187,11 @@ def _exact_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return materialize(pairs.join(a, "a_doc").join(b, "b_doc").select("a", "b", "a_set", "b_set").mapInArrow(_similar, "a long, b long"), spark, "similar")
 
 
-def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the two sides of each block of a tile by their signatures. Rows come sorted by block."""
+def _compare_blocks(likeliest: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Possible pairs of the two sides of each block of a tile, by their signatures. Rows come sorted by block.
+
+    With ``likeliest``, each set of the left side gets only the partner that it may share most with.
+    """
     names = ("tile", "band", "i", "j")
 
     def survivors(rows: pa.Table) -> pa.RecordBatch:
@@ -201,7 +206,9 @@ def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         found = [(np.zeros(0, np.int64),) * 4]
         for i in range(len(a)):
             near = np.flatnonzero((a_in[i] != b_in) & (100 * np.minimum(a_n[i], b_n) >= PERCENT * np.maximum(a_n[i], b_n)))
-            near = near[_possible(a_n[i], a_bits[i : i + 1], b_n[near], b_bits[near])] if len(near) else near
+            if len(near):
+                most = _highest_percent(a_n[i], a_bits[i : i + 1], b_n[near], b_bits[near])
+                near = near[(most >= PERCENT) & (np.arange(len(near)) == most.argmax() if likeliest else True)]
             found.append((np.full(len(near), a[i]), b[near], np.full(len(near), a_doc[i]), b_doc[near]))
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b", "a_doc", "b_doc"])
 
@@ -236,11 +243,12 @@ def _pairs_with_hubs(tiles: DataFrame, sets: DataFrame, groups: DataFrame) -> Da
     return pairs.join(a, "a").join(b, "b").mapInArrow(_bounded, "a long, b long, a_doc long, b_doc long")
 
 
-def _across_groups(tiles: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def _across_groups(tiles: DataFrame, sets: DataFrame, groups: DataFrame, likeliest: bool) -> DataFrame:
     """Possible pairs of sets that share a tile and are in different groups.
 
     In each tile, every set outside the first set's group meets all others. Both sides are cut
-    into blocks of about BLOCK sets, however large the tile is.
+    into blocks of about BLOCK sets, however large the tile is. With ``likeliest``, it gets one
+    partner in each block.
     """
     grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select("set_id", "doc", "n", "bits", F.coalesce("component", "set_id").alias("component"))
     inside = tiles.join(grouped.select("set_id", "component", "n"), "set_id")
@@ -256,7 +264,7 @@ def _across_groups(tiles: DataFrame, sets: DataFrame, groups: DataFrame) -> Data
     right = dealt.select("tile", "band", "set_id", F.lit(False).alias("is_left"), F.explode(F.sequence(zero, F.col("lefts") - 1)).alias("i"), F.pmod(spot, F.col("rights")).alias("j"))
     block = ["tile", "band", "i", "j"]
     rows = left.select(*right.columns).unionByName(right).join(grouped, "set_id").repartition(*block).sortWithinPartitions(*block)
-    pairs = rows.select(*block, "is_left", "set_id", "doc", "n", "component", "bits").mapInArrow(_compare_blocks, "a long, b long, a_doc long, b_doc long")
+    pairs = rows.select(*block, "is_left", "set_id", "doc", "n", "component", "bits").mapInArrow(partial(_compare_blocks, likeliest), "a long, b long, a_doc long, b_doc long")
     return pairs.dropDuplicates(["a", "b"])
 
 
@@ -284,7 +292,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = described.join(first, ["set_id", "doc_id"]).select("set_id", F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "bits")
 
     classes = spark.sparkContext.broadcast(rarity_classes(texts))
-    keys = texts.mapInArrow(partial(_rarest, classes), "key long, set_id long")
+    # Dealt out by key once, for the count of its sets and for the join with it.
+    keys = texts.mapInArrow(partial(_rarest, classes), "key long, set_id long").repartition("key")
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high").select("key")
     members = materialize(keys.join(shared, "key").distinct(), spark, "members")
     # Shingles that the same sets share make one tile.
@@ -301,7 +310,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
             # The groups stay as they are, and so would the hubs of another round.
             break
         groups = _merge(groups, links)
-    groups = _merge(groups, _exact_links(_across_groups(tiles, sets, groups), texts))
+    for likeliest in (True, False):
+        groups = _merge(groups, _exact_links(_across_groups(tiles, sets, groups, likeliest), texts))
 
     placed = described.join(groups, (F.col("set_id") == F.col("node")) & (F.col("n_shingles") > 0), "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
