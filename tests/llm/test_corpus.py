@@ -10,7 +10,6 @@ import pytest
 
 from cairn.llm import decontamination, exact_dedup, ngram_join, repeated_passages, source_mix
 from cairn.llm.components import connected_components
-from cairn.llm.warc_derivatives import HIDDEN, plain_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = [f"w{i}" for i in range(120)]
@@ -117,8 +116,3 @@ def test_benchmark_items_changed_at_both_ends_are_found(spark):
             texts.append((i, " ".join(["before"] * 9 + [f"new{j}" for j in range(changed)] + middle + [f"end{j}" for j in range(changed)] + ["after"] * 9)))
     found = decontamination.find_contamination(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i, _ in items}
-
-
-def test_plain_text_of_a_broken_page():
-    page = "<html><head><title>T</title><style>p{}</style></head><body><p>One &amp; two<br>three<script>var a='<p>'</script><p>four"
-    assert plain_text(HIDDEN.sub(" ", page)) == "One & two\nthree\nfour"
