@@ -124,6 +124,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """doc_id, lang_pred and score (its probability) for each row of ``docs``.
 
     A text that is null or has no letter gets ``und`` and 0. Ties go to the language that sorts first.
+    Repeated rows are each answered, other columns are ignored, and no rows give no rows.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

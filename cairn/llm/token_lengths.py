@@ -34,6 +34,8 @@ def _encoding(ranks: bytes):
 def token_counts(docs: DataFrame, rank_file: str) -> DataFrame:
     """Number of tokens of each document: doc_id, n_tokens; null and empty texts have 0.
 
+    One row for each input row, repeated ones included; other columns are ignored. Texts are
+    encoded whole, one at a time.
     ``rank_file`` is read where the job is started and sent along, so executors need no copy.
     """
     with open(rank_file, "rb") as f:

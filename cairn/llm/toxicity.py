@@ -108,7 +108,11 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> Factori
 
 
 def score_toxicity(docs: DataFrame, machine: FactorizationMachine) -> DataFrame:
-    """Adds nothing to ``docs`` but returns doc_id, score and predicted for each row; null text counts as empty."""
+    """doc_id, score and predicted for each row of ``docs``, repeated rows included.
+
+    Null and blank texts score alike, as texts without terms. Other columns are ignored, and no
+    rows give no rows. A score of exactly THRESHOLD counts as toxic.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
