@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.jobs.inputs import TripTables
-from cairn.plans import audit, progress, quality, reports
+from cairn.plans import audit, pooling, progress, quality, reports
 from cairn.plans.silver import valid_trips
 from cairn.sources.tables import materialize
 
@@ -60,6 +60,11 @@ def zone_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.zone_usage(valid_trips(t.silver), t.lookup)
 
 
+def ride_pooling_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair of zones: trips, and how many pairs of them could have shared a taxi."""
+    return pooling.ride_pooling_potential(_t(spark, tables_dir).bronze)
+
+
 def trips_in_progress_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour, the most trips in progress at once and the time driven."""
     return progress.trips_in_progress_hourly(valid_trips(_t(spark, tables_dir).silver))

@@ -358,6 +358,20 @@ FROM (SELECT {_TRIP_KEY} AS trip_key, * FROM bronze)
 GROUP BY trip_key HAVING count(DISTINCT source_file) >= 2
 """
 
+RIDE_POOLING_POTENTIAL_SQL = BASE + f"""
+, trips AS (SELECT DISTINCT ON ({_TRIP_KEY}) * FROM bv WHERE is_valid_record AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL)
+, steps AS (
+  SELECT *, coalesce(tpep_pickup_datetime - lag(tpep_pickup_datetime) OVER w > INTERVAL 300 SECOND, true) AS apart
+  FROM trips WINDOW w AS (PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime)
+)
+, numbered AS (
+  SELECT *, sum(apart::INT) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY tpep_pickup_datetime ROWS UNBOUNDED PRECEDING) AS chain
+  FROM steps
+)
+SELECT PULocationID, DOLocationID, sum(n)::BIGINT AS trips, sum(n // 2)::BIGINT AS pooled_pairs
+FROM (SELECT PULocationID, DOLocationID, chain, count(*) AS n FROM numbered GROUP BY ALL) GROUP BY ALL
+"""
+
 TRIPS_IN_PROGRESS_HOURLY_SQL = (
     LAYERS_SQL
     + """
@@ -390,6 +404,7 @@ REPORT_SQL: dict[str, str] = {
     "payment_mix_monthly": PAYMENT_MIX_MONTHLY_SQL,
     "payment_type_pivot": PAYMENT_TYPE_PIVOT_SQL,
     "surcharge_revenue_monthly": SURCHARGE_REVENUE_MONTHLY_SQL,
+    "ride_pooling_potential": RIDE_POOLING_POTENTIAL_SQL,
     "trips_in_progress_hourly": TRIPS_IN_PROGRESS_HOURLY_SQL,
     "trip_duration_histogram": TRIP_DURATION_HISTOGRAM_SQL,
     "duration_percentiles_monthly": DURATION_PERCENTILES_MONTHLY_SQL,

@@ -88,6 +88,12 @@ GOLD_COLUMNS = [
     "avg_distance",
 ]
 
+# What a published version of gold changed; ``removed`` tells of a group that it no longer has.
+GOLD_REVISION_SCHEMA = (
+    "gold_record_id string, month timestamp_ntz, pickup_zone string, dropoff_zone string, "
+    "trip_count long, total_revenue double, avg_distance double, removed boolean"
+)
+
 # Published data-quality limits: metric, comparison, threshold.
 QUALITY_LIMITS: list[tuple[str, str, int]] = [
     ("invalid_time_records", "<", 100),

@@ -7,6 +7,9 @@ the old one or the new one. Who has begun to read the old slot can go on until t
 after next.
 
 Partitions inside the current slot are overwritten one by one, each with rows or without.
+
+A log is a table that only grows, by one numbered entry at a time. An entry counts once its marker
+file is there, so readers never see half of one.
 """
 
 from __future__ import annotations
@@ -27,6 +30,12 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
 
 
+def _mark(spark: SparkSession, marker: str) -> bool:
+    """Create an empty file; false if it was there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(marker)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(path)
+
+
 def current_path(spark: SparkSession, table: str) -> str | None:
     """The folder that holds the table's rows now, or None before its first write."""
     markers = sorted(_names(spark, f"{table}/_current"))
@@ -44,8 +53,7 @@ def replace_table(df: DataFrame, table: str, partition: str | None = None) -> No
     if partition and not partition_folders(spark, f"{table}/{new}", partition):
         # Without a row there is no partition; an empty one keeps the columns known.
         df.drop(partition).where(F.lit(False)).write.parquet(f"{table}/{new}/{partition}={NULL_PARTITION}")
-    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table}/_current/{int(number) + 1:012d}.{new}")
-    if not marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).createNewFile(marker):
+    if not _mark(spark, f"{table}/_current/{int(number) + 1:012d}.{new}"):
         raise RuntimeError(f"{table} was replaced by another job at the same time")
 
 
@@ -85,3 +93,21 @@ def partition_files(spark: SparkSession, table: str, partition: str) -> dict[str
     path = current_path(spark, table)
     folders = partition_folders(spark, path, partition) if path else {}
     return {value: frozenset(n for n in _names(spark, folder) if n.endswith(".parquet")) for value, folder in folders.items()}
+
+
+def log_entries(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the entries that a log holds, in order."""
+    return sorted(int(n) for n in _names(spark, f"{table}/_entries"))
+
+
+def append_entry(df: DataFrame, table: str, number: int) -> None:
+    """Add an entry to a log. What a stopped attempt at the same entry left is replaced."""
+    df.write.mode("overwrite").parquet(f"{table}/entry={number}")
+    _mark(df.sparkSession, f"{table}/_entries/{number}")
+
+
+def read_log(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all entries, each with the number of its ``entry``."""
+    paths = [f"{table}/entry={n}" for n in log_entries(spark, table)]
+    schema = f"{schema}, entry long"
+    return spark.read.schema(schema).option("basePath", table).parquet(*paths) if paths else spark.createDataFrame([], schema)
