@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from cairn.jobs.inputs import TripTables
 from cairn.plans import history, increments, layers
-from cairn.plans.gold import gold_from_sums
+from cairn.plans.gold import gold_from_sums, gold_versions
 from cairn.sources.queue import first_deliveries
-from cairn.sources.tables import ensure_checkpoint_dir, materialize, work_dir
+from cairn.sources.tables import ensure_checkpoint_dir, work_dir
 
 DEFAULT_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -82,10 +82,8 @@ def gold_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold as each succeeded ingest run published it, from the files that had arrived by then."""
     t = TripTables(spark, tables_dir)
     arrivals = first_deliveries(t.deliveries).select(F.col("file_name").alias("source_file"), "arrived_at")
-    sums = materialize(t.sums.join(arrivals, "source_file"), spark, "arrived-sums")
     runs = t.ingest_runs.where("outcome = 'succeeded'").select(F.unix_micros("requested_at")).distinct().collect()
+    sums = t.sums.join(increments.first_versions(arrivals, t.ingest_runs), "source_file")
     table = work_dir(spark, "gold-history")
-    for (at,) in sorted(runs):
-        arrived = sums.where(F.unix_micros("arrived_at") <= at)
-        history.publish(gold_from_sums(arrived, t.lookup), table, at)
+    history.publish_versions(gold_versions(sums, t.lookup), table, sorted(at for (at,) in runs))
     return history.read_history(spark, table)

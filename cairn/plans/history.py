@@ -3,6 +3,7 @@
 A version is stored as what it changed: new and restated groups with their new figures, and groups
 that are gone. Earlier versions are never written again. A version counts once it is complete, so a
 stopped run leaves the one before it readable, and publishing the same version again does nothing.
+Versions that are due together are worked out and stored together, as one entry of the log.
 """
 
 from __future__ import annotations
@@ -24,22 +25,55 @@ def publish(gold: DataFrame, table: str, at: int) -> bool:
 
     Returns whether it was new. Versions are published in the order of their times.
     """
+    return bool(publish_versions(gold.withColumn("at", F.lit(at).cast("long")), table, [at]))
+
+
+def publish_versions(gold: DataFrame, table: str, times: list[int]) -> list[int]:
+    """Publish the versions of all ``times`` at once; return those that were new.
+
+    A row of ``gold`` holds from its ``at``, which is one of ``times``, until the group's next row.
+    """
     spark = gold.sparkSession
-    published = log_entries(spark, table)
-    if at in published:
-        return False
-    if published and at < published[-1]:
-        raise ValueError(f"a version later than {at} is published already")
-    known = read_log(spark, table, GOLD_REVISION_SCHEMA).groupBy("gold_record_id").agg(F.max_by(F.struct(*GROUP[1:], *MEASURES, "removed"), "entry").alias("was"))
-    now = gold.select("gold_record_id", F.struct(*GROUP[1:], *MEASURES, F.lit(False).alias("removed")).alias("now"))
-    both = now.join(known.where("not was.removed"), "gold_record_id", "full_outer")
+    published = published_times(spark, table)
+    new = sorted(set(times) - published)
+    if not new:
+        return []
+    first = new[0]
+    if published and first < max(published):
+        raise ValueError(f"a version later than {first} is published already")
+    by_time = Window.partitionBy("gold_record_id").orderBy("at")
+    if first > min(times):
+        # Of what was published before, the first new version has each group's latest row.
+        following = gold.withColumn("_next", F.lead("at").over(by_time))
+        gold = following.where(F.col("_next").isNull() | (F.col("_next") > first)).withColumn("at", F.greatest("at", F.lit(first)))
+    known = _log(spark, table).groupBy("gold_record_id").agg(F.max_by(F.struct(*GROUP[1:], *MEASURES, "removed"), "at").alias("known"))
+    now = gold.select("gold_record_id", "at", F.struct(*GROUP[1:], *MEASURES, F.lit(False).alias("removed")).alias("now"))
+    now = now.withColumn("before", F.lag("now").over(by_time))
+    # The first version is compared with the last one in the log, and each later one with the one before it.
+    both = now.join(known.where("not known.removed").withColumn("at", F.lit(first)), ["gold_record_id", "at"], "full_outer")
+    both = both.withColumn("was", F.coalesce("known", "before"))
     same = F.lit(True)
     for m in MEASURES:
         same &= F.col(f"now.{m}").eqNullSafe(F.col(f"was.{m}"))
     changed = both.where(F.col("now").isNull() | F.col("was").isNull() | ~same)
     row = F.coalesce("now", F.col("was").withField("removed", F.lit(True)))
-    append_entry(changed.select("gold_record_id", row.alias("row")).select("gold_record_id", "row.*"), table, at)
-    return True
+    if len(new) > 1:
+        append_entry(spark.createDataFrame([(t,) for t in new], "at long").coalesce(1), f"{table}/_times", new[-1])
+    append_entry(changed.select("gold_record_id", row.alias("row"), "at").select("gold_record_id", "row.*", "at"), table, new[-1])
+    return new
+
+
+def published_times(spark: SparkSession, table: str) -> set[int]:
+    """The times of all published versions."""
+    entries = log_entries(spark, table)
+    together = read_log(spark, f"{table}/_times", "at long").where(F.col("entry").isin(entries)) if entries else None
+    return {*entries, *([r.at for r in together.collect()] if together else [])}
+
+
+def _log(spark: SparkSession, table: str) -> DataFrame:
+    """What all versions changed, each row with its version's time ``at``."""
+    rows = read_log(spark, table, f"{GOLD_REVISION_SCHEMA}, at long")
+    return rows.withColumn("at", F.coalesce("at", "entry")).drop("entry")
 
 
 def read_history(spark: SparkSession, table: str) -> DataFrame:
@@ -48,9 +82,9 @@ def read_history(spark: SparkSession, table: str) -> DataFrame:
     ``published_from`` is the time of the stretch's first version and ``published_to`` that of the
     first version after it, or NULL for what still holds.
     """
-    following = F.lead("entry").over(Window.partitionBy("gold_record_id").orderBy("entry"))
-    stretches = read_log(spark, table, GOLD_REVISION_SCHEMA).withColumn("until", following).where("not removed")
-    times = F.timestamp_micros("entry").alias("published_from"), F.timestamp_micros("until").alias("published_to")
+    following = F.lead("at").over(Window.partitionBy("gold_record_id").orderBy("at"))
+    stretches = _log(spark, table).withColumn("until", following).where("not removed")
+    times = F.timestamp_micros("at").alias("published_from"), F.timestamp_micros("until").alias("published_to")
     return stretches.select(*GROUP, *times, *MEASURES)
 
 

@@ -78,6 +78,15 @@ def _assign(files: DataFrame, intervals: DataFrame, name: str) -> DataFrame:
     return j.select("source_file", F.col("run_id").alias(name))
 
 
+def first_versions(files: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each file (source_file, arrived_at) the time ``at`` of the first succeeded run after its arrival.
+
+    Times are in microseconds since 1970, UTC. Files that no such run has seen yet have no row.
+    """
+    intervals = _next_run_intervals(runs, ["succeeded"]).withColumn("run_id", F.unix_micros("upto"))
+    return _assign(files, intervals, "at")
+
+
 def run_ingest_log(runs: DataFrame, files: DataFrame) -> DataFrame:
     """What each scheduled run loaded, replaying runs stopped between data and manifest.
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.jobs import pipeline
 from cairn.plans import history
 from cairn.plans.oracle_pipeline import CUTOFF, GOLD_ZONE_PAIR_METRICS_SQL
+from cairn.sources.stored import append_entry
 from tests.compare import assert_same, duck
 
 GOLD = "gold_record_id string, month timestamp_ntz, pickup_zone string, dropoff_zone string, trip_count long, total_revenue double, avg_distance double"
@@ -58,6 +61,27 @@ def test_replays_stops_and_late_versions(spark, table):
         history.publish(_gold(spark, a=(1, 5.0, 2.0)), table, 15)
 
 
+def test_versions_published_together_equal_those_published_singly(spark, table):
+    """Also when some were there before; a group without a row at a version keeps its figures."""
+    a1, a2, b1 = (_gold(spark, **g) for g in ({"a": (1, 5.0, 2.0)}, {"a": (2, 5.0, 2.0)}, {"b": (1, None, NAN)}))
+    rows = [(a1, 10), (a1, 20), (b1, 20), (a2, 30), (b1, 40)]
+    changes = reduce(DataFrame.union, [gold.withColumn("at", F.lit(at).cast("long")) for gold, at in rows])
+    assert history.publish_versions(changes.where("at <= 20"), table, [10, 20]) == [10, 20]
+    assert history.publish_versions(changes, table, [10, 20, 30, 40, 50]) == [30, 40, 50]
+    want = sorted([("a", 10, 30, 1), ("a", 30, None, 2), ("b", 20, None, 1)], key=str)
+    assert _stretches(spark, table) == want
+    assert history.publish_versions(changes, table, [10, 40]) == [] and not history.publish(a1, table, 50)
+    assert _stretches(spark, table) == want
+
+
+def test_many_runs_publish_with_one_write(spark, sf001, monkeypatch):
+    """However many versions there are, the work is that of the trips behind them."""
+    written = []
+    monkeypatch.setattr(history, "append_entry", lambda df, table, number: written.append(table) or append_entry(df, table, number))
+    pipeline.gold_revision_history(spark, sf001)
+    assert len(written) == len(set(written)) == 2
+
+
 def test_history_gives_gold_of_a_past_date(spark, sf001):
     got = pipeline.gold_revision_history(spark, sf001).cache()
     assert got.groupBy("gold_record_id", "published_from").count().where("count > 1").isEmpty()
