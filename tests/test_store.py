@@ -6,9 +6,14 @@ import os
 import shutil
 import tempfile
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from cairn.jobs import core
+from cairn.plans import bronze
 from cairn.plans.bronze import bronze_trips, counted_trip_rows
 from cairn.plans.gold import gold_metrics
+from cairn.plans.schema import TRIP_SOURCE_FIELDS
 from cairn.plans.silver import silver_lookup, silver_trips
 from tests.compare import same_rows
 
@@ -38,3 +43,16 @@ def test_changed_input_is_not_served_from_the_store(spark, sf001):
     fresh = gold_metrics(silver_trips(bronze_trips(counted_trip_rows(trips2, deliveries))), lookup)
     stored = core.gold_zone_pair_metrics(spark, folder)
     same_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in fresh.collect()], stored.columns)
+
+
+def test_many_rows_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(bronze, "TASK_ROWS", 10)
+    schema = T.StructType([T.StructField("source_file", T.StringType()), *[T.StructField(n, t) for n, t in TRIP_SOURCE_FIELDS]])
+    rows = [("yellow_tripdata_2024-01.parquet", i % 300, *[None] * (len(TRIP_SOURCE_FIELDS) - 1)) for i in range(600)]
+    raw = spark.createDataFrame(rows, schema)
+    for pieces in (None, F.lit(60)):
+        loaded = bronze_trips(raw, pieces=pieces, rows=600)
+        shares = loaded.select("VendorID").rdd.glom().collect()
+        assert len(shares) == 60
+        assert max(map(len, shares)) < 60
+        assert sorted(r.VendorID for share in shares for r in share) == list(range(300))
