@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from cairn.plans import audit
+from cairn.plans import audit, reports
 from cairn.plans.schema import TRIP_SOURCE_FIELDS
 
 
@@ -27,3 +27,11 @@ def test_only_trips_that_occur_again_are_compared_whole(spark, monkeypatch):
         found = audit.cross_file_duplicate_trips(bronze)
         assert "LeftSemi" in _plan(found)
         assert sorted((r.file_count, r.files) for r in found.collect()) == [(2, ["a", "b"]), (2, ["a", "c"])]
+
+
+def test_medians_of_zone_pairs_are_worked_out_once(spark):
+    trips = [(f"t{i}", 1, 2, 1.0, 10.0 + i % 3) for i in range(30)] + [("far", 1, 2, 1.0, 500.0), ("other pair", 3, 2, 1.0, 500.0)]
+    valid = spark.createDataFrame(trips, "trip_id string, pulocationid int, dolocationid int, trip_distance double, total_amount double")
+    found = reports.fare_outlier_trips(valid)
+    assert "Window" not in _plan(found)
+    assert [(r.trip_id, r.pair_median, r.pair_mad) for r in found.collect()] == [("far", 11.0, 1.0)]
