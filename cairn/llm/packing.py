@@ -59,8 +59,11 @@ class WordEncoder:
         new = [i for i, h in enumerate(different) if h not in self.number]
         self.number.update(zip([different[i] for i in new], range(len(self.number), len(self.number) + len(new)), strict=True))
         groups = [[words[i].decode() for i in first[new[at : at + GROUP]]] for at in range(0, len(new), GROUP)]
-        for group, encoded in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False), strict=True):
-            sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(group))
+        # One text of many words is encoded faster than each on its own; a token's place in it tells its word.
+        for group, encoded in zip(groups, self.tokenizer.encode_batch([" ".join(group) for group in groups], add_special_tokens=False), strict=True):
+            begins = np.cumsum([0, *(len(word) + 1 for word in group[:-1])])
+            at = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(encoded.ids))
+            sizes = np.bincount(np.searchsorted(begins, at, side="right") - 1, minlength=len(group))
             self.ends.frombytes((self.ends[-1] + np.cumsum(sizes)).tobytes())
             self.ids.extend(encoded.ids)
         ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cairn.llm.packing import TOKENIZER_FILE, binary_lengths, pack_documents, packed_documents, write_buckets
+from cairn.llm.packing import TOKENIZER_FILE, WordEncoder, binary_lengths, pack_documents, packed_documents, write_buckets
 
 TEXTS = [None, "", " \n\t", "One", "it's 2024, isn't it?  <|endoftext|>", "ÉCOLE école ΣΑΣ straße x 日本語 🙂", "naïve-word " * 3000, "mixed Words and 12345 numbers!? " * 70_000, "z" * 5000]
 
@@ -52,6 +52,15 @@ def test_every_token_is_packed_once(spark, tokenizer_file, encode):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer_file).count() == 0
 
 
+def test_words_encoded_together_keep_their_own_tokens(tokenizer_file, encode):
+    # Made-up words with combining marks, other scripts' spaces and no tokens at all.
+    words = ["e\u0301te\u0301", "\u0301x", "a\u00a0b", "\u00a0", "I\u0307", "'s", "x'", "\u1112\u1161\u11ab", "<|endoftext|>", "\u3000", "🙂z", "q\u0323\u0307", "end"]
+    with open(tokenizer_file, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    ids, sizes = encoder.encode([w.encode() for w in words], np.arange(len(words), dtype=np.uint64))
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [encode(w)[:-1] for w in words]
+
+
 def test_stored_documents(spark, sf001, encode, tmp_path):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     got = packed_documents(spark, sf001).groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"}).collect()
