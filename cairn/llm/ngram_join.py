@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from cairn.llm.components import connected_components
 from cairn.llm.wordhash import mix, window_hashes, words
-from cairn.sources.tables import materialize, read_table
+from cairn.sources.stored import settings
+from cairn.sources.tables import SMALL_BATCHES, materialize, read_table
 
 SHINGLE = 5
 PERCENT = 75
@@ -109,7 +110,8 @@ def rarity_classes(texts: DataFrame) -> np.ndarray:
     not grow with the input. Any order of shingles gives right results; this one keeps tiles small.
     """
     schema = "part int, counts binary"
-    parts = dict(texts.mapInArrow(_count, schema).repartition("part").mapInArrow(_add, schema).collect())
+    with settings(texts.sparkSession, SMALL_BATCHES):
+        parts = dict(texts.mapInArrow(_count, schema).repartition("part").mapInArrow(_add, schema).collect())
     if not parts:
         return np.zeros(1 << COUNTER_BITS, np.uint64)
     counts = np.concatenate([np.frombuffer(parts[i], np.uint64) for i in range(COUNTER_PARTS)])

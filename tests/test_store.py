@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +16,7 @@ from cairn.plans.bronze import bronze_trips, counted_trip_rows
 from cairn.plans.gold import gold_metrics
 from cairn.plans.schema import TRIP_SOURCE_FIELDS
 from cairn.plans.silver import silver_lookup, silver_trips
+from cairn.sources.tables import materialize
 from tests.compare import same_rows
 
 
@@ -56,3 +58,17 @@ def test_many_rows_are_shared_by_more_tasks(spark, monkeypatch):
         assert len(shares) == 60
         assert max(map(len, shares)) < 60
         assert sorted(r.VendorID for share in shares for r in share) == list(range(300))
+
+
+def test_python_functions_get_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)]), pa.array([batch.nbytes])], ["n", "bytes"])
+
+    texts = spark.range(0, 8000, 1, 1).selectExpr("id", "repeat('text', 500) as text")
+    got = materialize(texts.mapInArrow(sizes, "n long, bytes long"), spark, "sizes").collect()
+    assert sum(r.n for r in got) == 8000 and max(r.bytes for r in got) < 5 << 20
+    assert spark.conf.get(setting) == before
