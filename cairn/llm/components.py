@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cairn.sources.tables import materialize
@@ -24,8 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         down = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(down, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = materialize(smaller.unionByName(down.withColumnRenamed("low", "b")).distinct(), spark, "links")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        # Counted while they are written, which saves a job in each round.
+        seen = Observation()
+        flat = smaller.unionByName(down.withColumnRenamed("low", "b")).distinct()
+        edges = materialize(flat.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")), spark, "links")
+        state = seen.get
         if state == before:
             roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -2,8 +2,9 @@
 
 Candidates share one of the rarest shingles of their sets: two sets as similar as asked for
 always do, when each is put in one common order and only its first part is looked at. Sets
-that share shingles form a tile, cut into bands of similar size and into blocks. Inside a
-tile, bitmap signatures bound the overlap of two sets from above by counting bits; only pairs
+that share shingles form a tile, cut into bands of similar size and into blocks. A set whose
+first part is mostly its own has too little left to share with most others, so it leaves the
+tiles that it is in by a chance passage. Inside a tile, bitmap signatures bound the overlap of two sets from above by counting bits; only pairs
 that stay possible are compared exactly, as sorted arrays.
 
 A large group of near copies is not compared pair by pair. For some rounds each set meets only
@@ -232,6 +233,27 @@ def _compare_blocks(likeliest: bool, batches: Iterator[pa.RecordBatch]) -> Itera
         yield survivors(pa.Table.from_batches(held))
 
 
+def _reachable_tiles(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Sets by tile, without those that no other set of the tile can be similar to: tile, set_id, central.
+
+    Of two similar sets, the one whose first part ends earlier in the common order has no shingle
+    there that only it has and the other shares. So its own shingles bound what both have in common,
+    and with that the other set's size. A set stays if it allows the tile's smallest size, or if
+    another one allows its size.
+    """
+    # Shingles that the same sets share make one tile.
+    same = members.groupBy("key").agg(F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("total")).select("key", F.xxhash64("total").alias("tile"))
+    first_part = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
+    common = F.col("n") - first_part + F.col("count")
+    # The text that near copies were made from shares more of its shingles than any copy does.
+    sets = members.groupBy("set_id").count().join(sizes, "set_id").select(
+        "set_id", "n", (F.col("count") / F.col("n")).alias("central"), F.floor((common * (100 + PERCENT) - F.col("n") * PERCENT) / PERCENT).alias("allows")
+    )
+    tiles = members.join(same, "key").select("tile", "set_id").distinct().join(sets, "set_id")
+    ends = tiles.groupBy("tile").agg(F.min("n").alias("smallest"), F.max("allows").alias("most"))
+    return tiles.join(ends, "tile").where("smallest <= allows or n <= most").select("tile", "set_id", "central")
+
+
 def _pairs_with_hubs(tiles: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Possible pairs of each set and the hub of its tile: the most central set outside the largest group there."""
     inside = tiles.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -260,7 +282,8 @@ def _across_groups(tiles: DataFrame, sets: DataFrame, groups: DataFrame, likelie
     mixed = inside.join(first.where("low <> high").drop("low", "high"), ["tile", "band"])
     outside = F.col("component") != F.col("lead")
     counts = mixed.groupBy("tile", "band").agg(F.ceil(F.count_if(outside) / BLOCK).cast("long").alias("lefts"), F.ceil(F.count("*") / BLOCK).cast("long").alias("rights"))
-    dealt = mixed.withColumn("outside", outside).join(counts, ["tile", "band"]).select("tile", "band", "set_id", "outside", "lefts", "rights")
+    # Stored, as both sides are made from it.
+    dealt = materialize(mixed.withColumn("outside", outside).join(counts, ["tile", "band"]).select("tile", "band", "set_id", "outside", "lefts", "rights"), sets.sparkSession, "dealt")
     spot, zero = F.xxhash64("set_id"), F.lit(0).cast("long")
     left = dealt.where("outside").select("tile", "band", "set_id", F.lit(True).alias("is_left"), F.pmod(spot, F.col("lefts")).alias("i"), F.explode(F.sequence(zero, F.col("rights") - 1)).alias("j"))
     right = dealt.select("tile", "band", "set_id", F.lit(False).alias("is_left"), F.explode(F.sequence(zero, F.col("lefts") - 1)).alias("i"), F.pmod(spot, F.col("rights")).alias("j"))
@@ -290,28 +313,24 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     described = materialize(texts.mapInArrow(_describe, _SETS), spark, "sets")
-    first = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = described.join(first, ["set_id", "doc_id"]).select("set_id", F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "bits")
+    sizes = described.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
 
     classes = spark.sparkContext.broadcast(rarity_classes(texts))
     # Dealt out by key once, for the count of its sets and for the join with it.
     keys = texts.mapInArrow(partial(_rarest, classes), "key long, set_id long").repartition("key")
     shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high").select("key")
     members = materialize(keys.join(shared, "key").distinct(), spark, "members")
-    # Shingles that the same sets share make one tile.
-    same = members.groupBy("key").agg(F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("total")).select("key", F.xxhash64("total").alias("tile"))
-    tiles = materialize(members.join(same, "key").select("tile", "set_id").distinct(), spark, "tiles")
+    tiles = materialize(_reachable_tiles(members, sizes), spark, "tiles")
+    # Signatures are large, and only those of sets in tiles are dealt out again.
+    compared = sizes.join(tiles.select("set_id").distinct(), "set_id").select("set_id", "doc_id")
+    sets = materialize(described.join(compared, ["set_id", "doc_id"]).select("set_id", F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "bits"), spark, "compared")
 
-    # The text that near copies were made from shares more of its shingles than any copy does.
-    central = members.groupBy("set_id").count().join(sets, "set_id").select("set_id", (F.col("count") / F.col("n")).alias("central"))
-    tiles_by_centre = materialize(tiles.join(central, "set_id"), spark, "central")
     groups = spark.createDataFrame([], "node long, component long")
     for _ in range(HUB_ROUNDS):
-        links = _exact_links(_pairs_with_hubs(tiles_by_centre, sets, groups), texts)
-        if links.isEmpty():
-            # The groups stay as they are, and so would the hubs of another round.
+        before, groups = groups, _merge(groups, _exact_links(_pairs_with_hubs(tiles, sets, groups), texts))
+        if groups is before:
+            # Without new links, the hubs of another round would be the same.
             break
-        groups = _merge(groups, links)
     for likeliest in (True, False):
         groups = _merge(groups, _exact_links(_across_groups(tiles, sets, groups, likeliest), texts))
 

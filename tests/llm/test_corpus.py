@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import os
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
 from cairn.llm import decontamination, exact_dedup, ngram_join, repeated_passages, source_mix
 from cairn.llm.components import connected_components
+from cairn.sources.tables import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = [f"w{i}" for i in range(120)]
@@ -80,6 +84,48 @@ def test_similar_groups(docs):
     assert got[9] == (1, 9) and got[10] == (1, 9) and got[12] == (1, 11)
 
 
+def test_similar_groups_near_the_limit(spark):
+    # Made-up texts: versions of three texts with changed, added and missing words, some with a passage of another text.
+    draw = random.Random(5)
+    texts = []
+    for i in range(90):
+        words = [f"t{i % 3}w{j}" for j in range(draw.randint(60, 90))]
+        for _ in range(draw.randint(0, 4)):
+            words[draw.randrange(len(words))] = f"new{draw.randrange(10**6)}"
+        texts.append(" ".join(words + [f"t{(i + 1) % 3}w{j}" for j in range(draw.choice([0, 0, 9]))]))
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in (t.split() for t in texts)]
+    smallest = list(range(len(sets)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if 100 * len(x & y) >= 75 * len(x | y):
+                low, high = sorted((smallest[a], smallest[b]))
+                smallest = [low if c == high else c for c in smallest]
+    assert 5 < len(set(smallest)) < 85
+    got = ngram_join.similar_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(smallest))
+
+
+def test_a_chance_passage_brings_no_candidates(spark):
+    # Of their 26 rarest shingles, sets 1 and 2 share one, and 3 and 4 share 20.
+    members = spark.createDataFrame([(0, 1), (0, 2)] + [(key, s) for key in range(1, 21) for s in (3, 4)], "key long, set_id long")
+    sizes = spark.createDataFrame([(s, s, 100) for s in (1, 2, 3, 4)], "set_id long, doc_id long, n long")
+    assert sorted(r.set_id for r in ngram_join._reachable_tiles(members, sizes).collect()) == [3, 4]
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def files() -> set[str]:
+        found = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in found.mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = files()
+    assert materialize(spark.range(1000).repartition(3, "id"), spark, "rows").count() == 1000
+    end = time.monotonic() + 10
+    while (left := {f for f in files() - before if f.endswith(".data")}) and time.monotonic() < end:
+        time.sleep(0.1)
+    # Counting the stored rows shuffled as well, but only one small row for each file.
+    assert sum(os.path.getsize(f) for f in left) < 1000
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 9)] + [(20, 21), (5, 5)], "a long, b long")
     got = {r.node: r.component for r in connected_components(links).collect()}
